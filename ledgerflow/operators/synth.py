@@ -78,7 +78,7 @@ def _rows(spark: SparkSession, n: int) -> DataFrame:
 
 
 def _after(start: dt.datetime) -> Column:
-    return F.timestampadd("SECOND", F.col("id"), F.lit(start).cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", F.col("id"), F.lit(start).cast("timestamp_ntz"))
 
 
 def synth_transactions(spark: SparkSession, n: int, seed: int, start: dt.datetime) -> DataFrame:

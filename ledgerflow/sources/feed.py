@@ -52,7 +52,7 @@ def customer_json_records(customers: DataFrame) -> DataFrame:
     The name is masked before serialising; ``created_at`` is written as
     microseconds since 1970-01-01 00:00:00 (wall clock, no zone).
     """
-    micros = F.timestampdiff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
                              F.col("created_at").cast("timestamp_ntz"))
     body = F.struct(F.col("customer_id").cast("bigint").alias("customer_id"), mask_last4("name").alias("name"),
                     F.col("age").cast("int").alias("age"), F.col("credit_limit").alias("credit_limit"),

@@ -42,8 +42,17 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: st
     return r.parquet(folder)
 
 
+WATERMARK_COL = "_received_ts"
+
+
 def unique_lines(lines: DataFrame, delay: str = "30 days") -> DataFrame:
-    return lines.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["line_id"])
+    """Drop redelivered copies of a line; state is kept for ``delay`` of landing time.
+
+    The watermark runs on a zone-fixed copy of ``received_at`` (watermarks need a
+    zoned timestamp); it is dropped again inside each micro-batch.
+    """
+    return (lines.withColumn(WATERMARK_COL, F.col("received_at").cast("timestamp"))
+            .withWatermark(WATERMARK_COL, delay).dropDuplicatesWithinWatermark(["line_id"]))
 
 
 def _run(query, await_all: bool = True):
@@ -72,7 +81,7 @@ def stream_sync(spark: SparkSession, feed_folder: str, lake_root: str, checkpoin
 
     def land(batch: DataFrame, epoch_id: int) -> None:
         batch_id = epoch_id + 1
-        v = validate_records(explode_records(batch), feed).persist()
+        v = validate_records(explode_records(batch.drop(WATERMARK_COL)), feed).persist()
         try:
             counts = v.agg(F.count("*").alias("n"), F.count_if("accepted").alias("ok"),
                            F.count_if(F.col("item") <= 1).alias("lines")).first()
@@ -164,7 +173,7 @@ def stream_fanout(spark: SparkSession, feed_folder: str, lake_root: str, store,
         batch_id = epoch_id + 1
         earlier = (lake.loads().where((F.col("target") == target) & (F.col("batch_id") < batch_id))
                    .agg(F.sum("rows_written")).first()[0]) or 0
-        v = validate_records(explode_records(batch), "transactions").where("accepted")
+        v = validate_records(explode_records(batch.drop(WATERMARK_COL)), "transactions").where("accepted")
         keyed = assign_consecutive_keys(v, int(key_base) + int(earlier), out="tx_id", order=ARRIVAL_ORDER)
         rows = keyed.select("tx_id", "line_id", "item", *landed_columns("transactions")).persist()
         try:
