@@ -68,6 +68,9 @@ def load_rows(lake: Lake, rows: DataFrame, table: str, cursor_lo, cursor_hi, sou
     validated = validate_source_rows(rows, table, _pre_mask(table)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = validated.agg(F.count("*").alias("n"), F.count_if("accepted").alias("ok")).first()
+        if counts["n"] == 0:
+            # nothing new: write nothing and keep the cursor
+            return LoadResult(table, None, cursor_lo, cursor_lo, 0, 0, 0)
         batch_id = lake.next_batch_id(table)
         columns = [n for n, _ in ANALYTICAL_COLUMNS[table]]
         accepted = _tagged(validated.where("accepted").select(*columns), table)
@@ -94,8 +97,6 @@ def sync_table(lake: Lake, source_rows: DataFrame, table: str, cursor="stored",
     if table == "accounts":
         loaded = lake.scan("accounts").select("account_id")
         rows, hi = extract_accounts_above(source_rows, lo, overlap_ms, loaded)
-        if hi == lo and lo is not None:
-            rows = rows.where(F.lit(False))
     else:
         rows, hi = extract_above(source_rows, ANALYTICAL_KEYS[table], lo)
         if hi == lo:

@@ -42,7 +42,10 @@ ANALYTICAL_KEYS = {
 
 
 def analytical_schema(table: str) -> T.StructType:
-    return T.StructType([T.StructField(n, t, True) for n, t in ANALYTICAL_COLUMNS[table]])
+    """The declared layout of an analytical table, PII columns tagged in their metadata."""
+    tagged = PII_COLUMNS.get(table, set())
+    return T.StructType([T.StructField(n, t, True, {"pii": True} if n in tagged else {})
+                         for n, t in ANALYTICAL_COLUMNS[table]])
 
 
 # Operational (source) transactions table, as the source database declares it.
