@@ -1,9 +1,8 @@
 """The fraud and risk dashboard measures.
 
-All are partial/final hash aggregates over landed rows.  Transaction visuals
-share one aggregate by (status, city): its output is tiny (statuses x cities),
-and Spark reuses its shuffle for every visual derived from it, so the largest
-table is scanned once per job.
+All are partial/final hash aggregates over landed rows.  The transaction
+visuals of one dashboard come from a single grouping-sets aggregate, so the
+largest table is scanned once per dashboard, whatever the number of visuals.
 """
 
 from __future__ import annotations
@@ -17,12 +16,6 @@ LANDED_TX_WHERE = ("user_id IS NOT NULL AND merchant_id IS NOT NULL AND amount I
                    "AND tx_time IS NOT NULL AND status IS NOT NULL")
 
 
-def status_city_counts(tx: DataFrame) -> DataFrame:
-    """Landed transactions counted by (status, city): the base of every transaction visual."""
-    return (landed_transactions(tx).groupBy("status", F.col("location").alias("city"))
-            .agg(F.count("*").alias("n")))
-
-
 def transaction_count(tx: DataFrame) -> DataFrame:
     return landed_transactions(tx).agg(F.count("*").alias("transaction_count"))
 
@@ -87,23 +80,46 @@ def _visual(name: str, label, value) -> list:
             value.cast("double").alias("value")]
 
 
+def transaction_visuals(landed: DataFrame, k: int = 5) -> DataFrame:
+    """Total, status split and top-k flagged cities from one scan and one aggregate.
+
+    ``GROUPING SETS ((), (status), (city))`` expands each row three ways before
+    the map-side partial aggregate, so the shuffle carries only group rows.
+    Returns (visual, label, rank, value) rows; rank is set for the city visual only.
+    """
+    base = landed.select("status", F.col("location").alias("city"))
+    agg = base.groupingSets([[], ["status"], ["city"]], "status", "city").agg(
+        F.grouping_id().alias("g"), F.count("*").alias("n"),
+        F.count_if(F.col("status") == "FLAGGED").alias("flagged"))
+    visual = (F.when(F.col("g") == 3, F.lit("transaction_count"))
+               .when(F.col("g") == 1, F.lit("status_breakdown")).otherwise(F.lit("top_flagged_cities")))
+    label = F.when(F.col("g") == 1, F.col("status")).when(F.col("g") == 2, F.col("city"))
+    value = F.when(F.col("g") == 2, F.col("flagged")).otherwise(F.col("n"))
+    rows = agg.where((F.col("g") != 2) | (F.col("flagged") > 0)).select(
+        visual.alias("visual"), label.alias("label"), value.alias("value"))
+    # ranks over aggregated rows only: one small partition per visual
+    by_count = Window.partitionBy("visual").orderBy(F.desc("value"), F.asc_nulls_last("label"))
+    ranked = rows.withColumn("rank", F.when(F.col("visual") == "top_flagged_cities",
+                                            F.row_number().over(by_count)).cast("int"))
+    return ranked.where(F.col("rank").isNull() | (F.col("rank") <= k)).select("visual", "label", "rank", "value")
+
+
 def banking_dashboard(tx: DataFrame, customers: DataFrame, merchants: DataFrame,
                       accounts: DataFrame, k: int = 5) -> DataFrame:
     """Every dashboard measure as (visual, label, value) rows, computed in one job."""
-    sc = status_city_counts(tx)
-    total = sc.agg(F.sum("n").alias("n")).select(*_visual("transaction_count", F.lit(None), F.col("n")))
-    status = sc.groupBy("status").agg(F.sum("n").alias("n")).select(
-        *_visual("status_breakdown", F.col("status"), F.col("n")))
-    cities = top_k_cities(sc.where(F.col("status") == "FLAGGED").groupBy("city")
-                          .agg(F.sum("n").alias("flagged_count")), k)
-    top = cities.select(*_visual("top_flagged_cities", F.col("city"), F.col("flagged_count")))
+    txv = transaction_visuals(landed_transactions(tx), k).select(
+        *_visual_cols(F.col("visual"), F.col("label"), F.col("value")))
     risk = customers_by_risk(customers).select(
         *_visual("customers_by_risk", F.col("risk_profile"), F.col("customer_count")))
     mrisk = merchants_by_risk(merchants).select(
         *_visual("merchants_by_risk", F.col("risk_level"), F.col("merchant_count")))
     bal = avg_balance_by_type(accounts).select(
         *_visual("avg_balance_by_type", F.col("account_type"), F.col("avg_balance")))
-    return total.unionByName(status).unionByName(top).unionByName(risk).unionByName(mrisk).unionByName(bal)
+    return txv.unionByName(risk).unionByName(mrisk).unionByName(bal)
+
+
+def _visual_cols(visual, label, value) -> list:
+    return [visual.alias("visual"), label.cast("string").alias("label"), value.cast("double").alias("value")]
 
 
 def dashboard_scatter(customers: DataFrame) -> DataFrame:
@@ -128,22 +144,8 @@ def cross_filtered_dashboard(tx: DataFrame, merchants: DataFrame,
     """Transaction visuals recomputed for the chosen merchant categories."""
     chosen = merchants.where(F.col("category").isin(list(categories))).select("merchant_id")
     kept = landed_transactions(tx).join(chosen, "merchant_id", "left_semi")
-    sc = kept.groupBy("status", F.col("location").alias("city")).agg(F.count("*").alias("n"))
-    no_rank = F.lit(None).cast("int").alias("rank")
-    total = sc.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).select(
-        F.lit("transaction_count").alias("visual"), F.lit(None).cast("string").alias("label"),
-        no_rank, F.col("n").cast("bigint").alias("value"))
-    status = sc.groupBy("status").agg(F.sum("n").alias("n")).select(
-        F.lit("status_breakdown").alias("visual"), F.col("status").alias("label"), no_rank,
-        F.col("n").cast("bigint").alias("value"))
-    top = top_k_cities(sc.where(F.col("status") == "FLAGGED").groupBy("city")
-                       .agg(F.sum("n").alias("flagged_count")), k)
-    # only the k kept rows are ranked, so this one-partition window is bounded by k
-    ranked = top.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.desc("flagged_count"), F.asc_nulls_last("city"))))
-    top_rows = ranked.select(F.lit("top_flagged_cities").alias("visual"), F.col("city").alias("label"),
-                             F.col("rank").cast("int"), F.col("flagged_count").cast("bigint").alias("value"))
-    return total.unionByName(status).unionByName(top_rows)
+    return transaction_visuals(kept, k).select(
+        "visual", "label", "rank", F.col("value").cast("bigint").alias("value"))
 
 
 def flagged_by_merchant_category(tx: DataFrame, merchants: DataFrame) -> DataFrame:
