@@ -27,7 +27,11 @@ SPLIT_SEED = 42
 TEST_PERCENT = 20
 
 # Forest settings: 100 trees, depth at most 12, seed 42, no class weights.
-FOREST = {"numTrees": 100, "maxDepth": 12, "seed": 42, "maxBins": 256}
+# Each tree level costs one pass in which every task ships statistics of size
+# nodes x bins, so bins stay at 64 quantile cuts per feature; the node-id cache
+# saves walking every tree from its root on each pass (it is checkpointed to
+# the session's checkpoint folder).
+FOREST = {"numTrees": 100, "maxDepth": 12, "seed": 42, "maxBins": 64, "cacheNodeIds": True}
 
 
 def training_features(tx: DataFrame, customers: DataFrame, offset: int | str = "auto") -> DataFrame:
@@ -59,14 +63,21 @@ def forest_pipeline() -> Pipeline:
 
 
 def fit_forest(train: DataFrame) -> PipelineModel:
-    """Fit on rows with every feature present; refuses empty or one-class data."""
+    """Fit on rows with every feature present; refuses empty or one-class data.
+
+    The forest makes one pass over its input per tree level and node group, each
+    pass one task per input partition.  Training rows are spread by a hash of
+    their values over the cluster's cores first, so a small or single-file input
+    does not train every tree in one task; the layout depends only on the rows.
+    """
     complete = train.dropna(subset=FEATURES + [LABEL])
     classes = complete.agg(F.count("*").alias("n"), F.count_distinct(LABEL).alias("k")).first()
     if classes["n"] == 0:
         raise EmptyInputError("no training rows")
     if classes["k"] < 2:
         raise EmptyInputError("training rows hold a single class")
-    return forest_pipeline().fit(complete)
+    spread = complete.repartition(train.sparkSession.sparkContext.defaultParallelism, *complete.columns)
+    return forest_pipeline().fit(spread)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -80,20 +91,18 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     complete = F.lit(True)
     for c in FEATURES:
         complete = complete & F.col(c).isNotNull()
-    marked = rows.withColumn("_complete", complete)
-    inputs = marked.where("_complete").drop("_complete")
-    scored = model.transform(inputs.select(
-        *[F.col(c).cast("double").alias(c) if c in FEATURES else F.col(c) for c in inputs.columns]))
+    # One pass: incomplete rows go through the forest on stand-in zeros and
+    # have their answer blanked, so the input is read once.
+    inputs = rows.withColumn("_complete", complete).select(
+        *[c for c in rows.columns if c not in FEATURES], *FEATURES, "_complete",
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"_x_{c}") for c in FEATURES])
+    scored = model.stages[-1].transform(
+        VectorAssembler(inputCols=[f"_x_{c}" for c in FEATURES], outputCol="features").transform(inputs))
     p = vector_to_array("probability")[1]
     out_cols = [c for c in rows.columns if c not in FEATURES]
-    scored = scored.select(*[F.col(c) for c in out_cols],
-                           *[F.col(c) for c in FEATURES],
-                           F.when(p > 0.5, 1).otherwise(0).cast("int").alias("prediction"),
-                           p.alias("fraud_probability"))
-    unscored = marked.where(~F.col("_complete")).drop("_complete").select(
-        *[F.col(c) for c in out_cols], *[F.col(c) for c in FEATURES],
-        F.lit(None).cast("int").alias("prediction"), F.lit(None).cast("double").alias("fraud_probability"))
-    return scored.unionByName(unscored)
+    return scored.select(*[F.col(c) for c in out_cols], *[F.col(c) for c in FEATURES],
+                         F.when(F.col("_complete"), F.when(p > 0.5, 1).otherwise(0)).cast("int").alias("prediction"),
+                         F.when(F.col("_complete"), p).alias("fraud_probability"))
 
 
 def decision(prediction: Column | str = "prediction", probability: Column | str = "fraud_probability"):
@@ -140,23 +149,23 @@ def classification_report(pairs: DataFrame, label: str = "label", prediction: st
                  div(F.col("tp") + F.col("tn"), F.col("n")).alias("acc"), F.col("n"))
     w0, w1 = div(F.col("s0"), F.col("n")), div(F.col("s1"), F.col("n"))
 
+    none = F.lit(None).cast("double")
+
     def row(name, pr, rc, f, sup):
-        return m.select(F.lit(name).alias("class"), pr.cast("double").alias("precision"),
+        return F.struct(F.lit(name).alias("class"), pr.cast("double").alias("precision"),
                         rc.cast("double").alias("recall"), f.cast("double").alias("f1"),
                         sup.cast("bigint").alias("support"))
 
-    none = F.lit(None).cast("double")
-    parts = [row("0", F.col("p0"), F.col("r0"), F.col("f0"), F.col("s0")),
-             row("1", F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
-             row("accuracy", none, none, F.col("acc"), F.col("n")),
-             row("macro avg", (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
-                 (F.col("f0") + F.col("f1")) / 2, F.col("n")),
-             row("weighted avg", F.col("p0") * w0 + F.col("p1") * w1, F.col("r0") * w0 + F.col("r1") * w1,
-                 F.col("f0") * w0 + F.col("f1") * w1, F.col("n"))]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    # The five report rows are built from the one aggregate row, so the scored
+    # input is read once.
+    return m.select(F.inline(F.array(
+        row("0", F.col("p0"), F.col("r0"), F.col("f0"), F.col("s0")),
+        row("1", F.col("p1"), F.col("r1"), F.col("f1"), F.col("s1")),
+        row("accuracy", none, none, F.col("acc"), F.col("n")),
+        row("macro avg", (F.col("p0") + F.col("p1")) / 2, (F.col("r0") + F.col("r1")) / 2,
+            (F.col("f0") + F.col("f1")) / 2, F.col("n")),
+        row("weighted avg", F.col("p0") * w0 + F.col("p1") * w1, F.col("r0") * w0 + F.col("r1") * w1,
+            F.col("f0") * w0 + F.col("f1") * w1, F.col("n")))))
 
 
 def rule_pairs(tx: DataFrame, limit: float = 10000) -> DataFrame:
