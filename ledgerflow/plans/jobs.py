@@ -272,16 +272,6 @@ def jdbc_scan(spark, tables_dir):
     return ParquetStore(spark, tables_dir).read("bank_transactions", SOURCE_TRANSACTIONS)
 
 
-def jdbc_append(spark, tables_dir):
-    """Append the transactions to an empty operational table twice; the retry adds nothing."""
-    store = ParquetStore(spark, run_dir(spark, "operational"))
-    store.create("transactions", SOURCE_TRANSACTIONS)
-    batch = _t(spark, tables_dir).transactions
-    store.append(batch, "transactions", "tx_id")
-    store.append(batch, "transactions", "tx_id")
-    return store.read("transactions")
-
-
 def incremental_extract(spark, tables_dir, lo=None):
     rows, _ = extract_above(_t(spark, tables_dir).transactions, "tx_id", lo)
     return rows
@@ -329,16 +319,6 @@ def table_append(spark, tables_dir, batch_rows: int = 1_000_000):
     return ingest.append_in_batches(lake, _t(spark, tables_dir).transactions, batch_rows)
 
 
-def table_scan(spark, tables_dir):
-    """One recorded full load plus an unrecorded batch (as after a crash); only the first is visible."""
-    lake = Lake(spark, run_dir(spark, "scan"))
-    tx = _t(spark, tables_dir).transactions
-    result = ingest.sync_table(lake, tx, "transactions", cursor=None)
-    unfinished = conform.conform_transactions(conform.landed_transactions(tx))
-    lake.write_batch(unfinished, "transactions", (result.batch_id or 0) + 1)
-    return lake.scan("transactions")
-
-
 def feed_to_source(spark, tables_dir):
     t = _t(spark, tables_dir)
     store = ParquetStore(spark, run_dir(spark, "operational"))
