@@ -239,6 +239,22 @@ SELECT n.relation,
 FROM names n LEFT JOIN keys USING (relation) GROUP BY n.relation
 """
 
+JOIN_ORPHANS_SQL = """
+WITH rel AS (
+  SELECT 'transactions.user_id+1000->customers' AS relation, user_id AS key, user_id + 1000 AS k
+  FROM bank_transactions
+  UNION ALL SELECT 'transactions.merchant_id->merchants', merchant_id, merchant_id FROM bank_transactions
+  UNION ALL SELECT 'accounts.customer_id->customers', customer_id, customer_id FROM bank_accounts),
+parent AS (
+  SELECT 'transactions.user_id+1000->customers' AS relation, customer_id AS k FROM bank_customers
+  UNION ALL SELECT 'transactions.merchant_id->merchants', merchant_id FROM bank_merchants
+  UNION ALL SELECT 'accounts.customer_id->customers', customer_id FROM bank_customers)
+SELECT relation, CAST(key AS BIGINT) AS orphan_key, CAST(count(*) AS BIGINT) AS child_rows
+FROM rel r
+WHERE k IS NOT NULL AND NOT EXISTS (SELECT 1 FROM parent p WHERE p.relation = r.relation AND p.k = r.k)
+GROUP BY relation, key
+"""
+
 FLAGGED_REVIEW_QUEUE_SQL = f"""
 SELECT t.tx_id, t.tx_time, CAST(t.amount AS DOUBLE) AS amount, t.location AS city,
        CAST(c.customer_id AS INTEGER) AS customer_id,

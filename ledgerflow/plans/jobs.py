@@ -168,6 +168,7 @@ def join_coverage(spark, tables_dir):
 
 
 def join_orphans(spark, tables_dir):
+    """Each orphan key per key relation, with the number of child rows carrying it."""
     t = _t(spark, tables_dir)
     return joins.join_coverage({"transactions": t.transactions, "customers": t.customers,
                                 "merchants": t.merchants, "accounts": t.accounts})[1]
