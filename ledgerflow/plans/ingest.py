@@ -26,6 +26,7 @@ from ledgerflow.operators.keys import ARRIVAL_ORDER, assign_consecutive_keys, cu
 from ledgerflow.operators.ordering import ordered_prefix
 from ledgerflow.operators.validate import validate_source_rows
 from ledgerflow.schemas import ANALYTICAL_COLUMNS, ANALYTICAL_KEYS, PII_COLUMNS, SOURCE_TRANSACTIONS
+from ledgerflow.session import materialize
 from ledgerflow.sources.lake import BATCH_COL, Lake
 from ledgerflow.sources.operational import extract_above, extract_accounts_above
 
@@ -217,11 +218,13 @@ def feed_to_source(feed_lines: DataFrame, source_table: DataFrame, store, feed:
     append skips keys already present, so a replay inserts nothing twice.
     Returns the inserted records with their line and item.
     """
-    rows = feed_source_rows(feed_lines, feed)
-    accepted = rows.where("accepted")
+    # The parsed batch is written once: ranking samples and scans it several times.
+    accepted = materialize(feed_source_rows(feed_lines, feed).where("accepted"), f"feed-{feed}-records")
     key = FEED_KEYS.get(feed)
     if key is not None:
         accepted = assign_consecutive_keys(accepted, current_max(source_table, key), out=key, order=ARRIVAL_ORDER)
+        # Fix the keyed batch once: the append and the caller read the same rows.
+        accepted = materialize(accepted, f"feed-{feed}-keyed")
     if store is not None and table is not None:
         store.append(accepted.drop("line_id", "batch_id", "item", "received_at", "reasons", "accepted"),
                      table, key or "account_id")

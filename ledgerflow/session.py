@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "ledgerflow",
@@ -20,7 +20,10 @@ def build_session(master: str | None = None, app_name: str = "ledgerflow",
 
     Adaptive execution stays on so shuffle partitions coalesce for small
     stages and skewed join partitions split at run time; timestamps are read
-    as wall-clock values without zone, as the tables store them.
+    as wall-clock values without zone, as the tables store them.  Coalescing
+    stops at 128 KB partitions rather than 1 MB: feed stages parse JSON, which
+    costs CPU per byte, so a few megabytes of lines still deserve several tasks.
+    Large inputs are far above that floor and are unaffected.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +32,7 @@ def build_session(master: str | None = None, app_name: str = "ledgerflow",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
@@ -64,3 +68,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+
+    Later actions share that one evaluation, and the lineage is cut: a lost
+    executor re-reads the files instead of re-running the plan.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
