@@ -158,6 +158,19 @@ def flagged_by_merchant_category(tx: DataFrame, merchants: DataFrame) -> DataFra
             .withColumn("flagged_share", F.col("flagged_count") / F.col("transaction_count")))
 
 
+def fraud_rate_by_hour(tx: DataFrame) -> DataFrame:
+    """Per wall-clock hour of the transaction: transactions, flagged ones, and the flagged share.
+
+    The hour view of the model's hour feature; at most 24 groups, from one
+    partial/final aggregate.
+    """
+    t = landed_transactions(tx).select(F.hour("tx_time").cast("int").alias("tx_hour"), "status")
+    return (t.groupBy("tx_hour")
+            .agg(F.count("*").alias("transaction_count"),
+                 F.count_if(F.col("status") == "FLAGGED").alias("flagged_count"))
+            .withColumn("flagged_share", F.col("flagged_count") / F.col("transaction_count")))
+
+
 TRANSACTION_COUNT_SQL = f"""
 SELECT CAST(count(*) AS BIGINT) AS transaction_count FROM bank_transactions WHERE {LANDED_TX_WHERE}
 """
@@ -266,3 +279,11 @@ FROM (SELECT * FROM bank_transactions WHERE {LANDED_TX_WHERE}) t
 LEFT JOIN bank_merchants m ON t.merchant_id = m.merchant_id
 GROUP BY m.category
 """
+
+FRAUD_RATE_BY_HOUR_SQL = f"""
+SELECT CAST(hour(tx_time) AS INTEGER) AS tx_hour, CAST(count(*) AS BIGINT) AS transaction_count,
+       CAST(count(*) FILTER (WHERE status = 'FLAGGED') AS BIGINT) AS flagged_count,
+       CAST(count(*) FILTER (WHERE status = 'FLAGGED') AS DOUBLE) / count(*) AS flagged_share
+FROM bank_transactions WHERE {LANDED_TX_WHERE}
+GROUP BY hour(tx_time)
+"""

@@ -60,6 +60,29 @@ def offset_key_join(tx: DataFrame, customers: DataFrame, offset: int | str = "au
                     F.col("credit_limit").cast("double").alias("credit_limit"))
 
 
+def customer_exposure(tx: DataFrame, customers: DataFrame, offset: int | str = "auto") -> DataFrame:
+    """Per matched customer: transactions, total and flagged amount, and the total against the limit.
+
+    Transactions are summed per payer key before the join (exact decimal sums),
+    so a payer holding a large share of all rows is one row in the join.
+    ``total_to_limit`` is null for a zero limit.
+    """
+    off = resolve_offset(tx, customers, offset)
+    flagged = F.col("status") == "FLAGGED"
+    per_key = (landed_transactions(tx).select(_customer_key(off), "amount", "status")
+               .groupBy("_ckey")
+               .agg(F.count("*").alias("transaction_count"),
+                    F.sum("amount").cast("double").alias("total_amount"),
+                    F.coalesce(F.sum(F.when(flagged, F.col("amount"))), F.lit(0)).cast("double")
+                     .alias("flagged_amount")))
+    c = landed_rows(customers).select(F.col("customer_id").cast("bigint").alias("_ckey"),
+                                      F.col("customer_id").try_cast("int").alias("customer_id"),
+                                      F.col("credit_limit").cast("double").alias("credit_limit"))
+    return per_key.join(c, "_ckey", "inner").select(
+        "customer_id", "transaction_count", "total_amount", "flagged_amount", "credit_limit",
+        F.when(F.col("credit_limit") != 0, F.col("total_amount") / F.col("credit_limit")).alias("total_to_limit"))
+
+
 def account_summary(accounts: DataFrame) -> DataFrame:
     """Landed accounts reduced to one row per customer: count and exact total balance."""
     return (landed_rows(accounts).groupBy(F.col("customer_id").cast("bigint").alias("_ckey"))
@@ -193,6 +216,21 @@ SELECT t.tx_id, CAST(t.user_id AS INTEGER) AS user_id, CAST(c.customer_id AS INT
 FROM t, o, c WHERE c.customer_id = t.user_id + o.off
 """
 
+CUSTOMER_EXPOSURE_SQL = f"""
+WITH c AS (SELECT * FROM bank_customers WHERE {LANDED_CUSTOMERS_WHERE}),
+t AS (SELECT * FROM bank_transactions WHERE {LANDED_TX_WHERE}),
+o AS (SELECT (SELECT min(customer_id) FROM c) - (SELECT min(user_id) FROM t) AS off),
+k AS (SELECT t.user_id + o.off AS ckey, count(*) AS n, sum(t.amount) AS total,
+             coalesce(sum(t.amount) FILTER (WHERE t.status = 'FLAGGED'), 0) AS flagged
+      FROM t, o GROUP BY t.user_id + o.off)
+SELECT CAST(c.customer_id AS INTEGER) AS customer_id, CAST(k.n AS BIGINT) AS transaction_count,
+       CAST(k.total AS DOUBLE) AS total_amount, CAST(k.flagged AS DOUBLE) AS flagged_amount,
+       CAST(c.credit_limit AS DOUBLE) AS credit_limit,
+       CASE WHEN c.credit_limit <> 0 THEN CAST(k.total AS DOUBLE) / CAST(c.credit_limit AS DOUBLE) END
+         AS total_to_limit
+FROM k JOIN c ON c.customer_id = k.ckey
+"""
+
 BANKING_DATASET_SQL = f"""
 WITH c AS (SELECT * FROM bank_customers WHERE {LANDED_CUSTOMERS_WHERE}),
 t AS (SELECT * FROM bank_transactions WHERE {LANDED_TX_WHERE}),

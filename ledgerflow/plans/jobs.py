@@ -147,6 +147,10 @@ def cross_filtered_dashboard(spark, tables_dir, categories=("LUXURY_GOODS", "GAM
     return dashboards.cross_filtered_dashboard(t.transactions, t.merchants, categories)
 
 
+def fraud_rate_by_hour(spark, tables_dir):
+    return dashboards.fraud_rate_by_hour(_t(spark, tables_dir).transactions)
+
+
 def flagged_by_merchant_category(spark, tables_dir):
     t = _t(spark, tables_dir)
     return dashboards.flagged_by_merchant_category(t.transactions, t.merchants)
@@ -174,6 +178,11 @@ def join_orphans(spark, tables_dir):
                                 "merchants": t.merchants, "accounts": t.accounts})[1]
 
 
+def customer_exposure(spark, tables_dir, offset="auto"):
+    t = _t(spark, tables_dir)
+    return joins.customer_exposure(t.transactions, t.customers, offset)
+
+
 def key_offset(spark, tables_dir):
     t = _t(spark, tables_dir)
     off = joins.key_offset(t.transactions, t.customers)  # raises when either side is empty

@@ -152,3 +152,42 @@ def test_explanation_prompt_wording(spark):
     tx = tx_rows(spark, [(1, 1, 1, Decimal("25000.00"), T0, "FLAGGED", None)])
     out = joins.explanation_prompts(tx, _customers(spark, [1001])).first().prompt
     assert out == "Explain why a $25k transaction for a customer with a $5k limit was flagged."
+
+
+def test_customer_exposure_matches_brute_force_with_a_hot_payer(spark):
+    customer_schema = ("customer_id bigint, name string, age int, credit_limit decimal(10,2), "
+                       "risk_profile string, created_at timestamp_ntz")
+    # made-up customers and transactions for the test; user 1 pays a third of all rows
+    customers = [(1001 + i, f"Person {i}", 30 + i, Decimal("0.00") if i == 2 else Decimal(1000 * (i + 1)),
+                  "LOW", T0) for i in range(4)]
+    tx = []
+    for i in range(30):
+        user = 1 if i % 3 == 0 else 1 + (i % 4)
+        status = "FLAGGED" if i % 5 == 0 else "COMPLETED"
+        amount = None if i == 7 else Decimal(f"{10 + i}.25")
+        tx.append((i + 1, user, 7, amount, T0 + dt.timedelta(minutes=i), status, "Kuala Lumpur"))
+    tx.append((99, 9, 7, Decimal("5.00"), T0, "FLAGGED", None))  # payer with no customer
+    got = {r["customer_id"]: r for r in joins.customer_exposure(
+        tx_rows(spark, tx), spark.createDataFrame(customers, customer_schema)).collect()}
+    limits = {c[0]: float(c[3]) for c in customers}
+    want = {}
+    for _, user, _, amount, _, status, _ in tx:
+        cid = user + 1000
+        if amount is None or cid not in limits:
+            continue
+        n, total, flagged = want.get(cid, (0, Decimal(0), Decimal(0)))
+        want[cid] = (n + 1, total + amount, flagged + (amount if status == "FLAGGED" else 0))
+    assert set(got) == set(want)
+    for cid, (n, total, flagged) in want.items():
+        r = got[cid]
+        assert (r.transaction_count, r.total_amount, r.flagged_amount) == (n, float(total), float(flagged))
+        assert r.total_to_limit == (None if limits[cid] == 0 else float(total) / limits[cid])
+
+
+def test_fraud_rate_by_hour_counts_every_landed_row(spark):
+    rows = [(i + 1, 1, 1, Decimal("1.00"), T0 + dt.timedelta(minutes=37 * i),
+             "FLAGGED" if i % 2 else "PENDING", None) for i in range(40)]
+    rows.append((100, 1, 1, Decimal("1.00"), None, "FLAGGED", None))  # no time: not landed
+    got = dashboards.fraud_rate_by_hour(tx_rows(spark, rows)).collect()
+    assert sum(r.transaction_count for r in got) == 40
+    assert all(0 <= r.tx_hour <= 23 and r.flagged_share == r.flagged_count / r.transaction_count for r in got)
