@@ -171,6 +171,27 @@ def fraud_rate_by_hour(tx: DataFrame) -> DataFrame:
             .withColumn("flagged_share", F.col("flagged_count") / F.col("transaction_count")))
 
 
+def merchant_risk_mismatch(tx: DataFrame, merchants: DataFrame, level: str = "LOW") -> DataFrame:
+    """Merchants labelled ``level`` whose flagged share is above the share over all transactions.
+
+    Transactions are counted per merchant before the join (a hot merchant is
+    one row), and the overall share is a one-row aggregate joined by broadcast.
+    """
+    t = landed_transactions(tx).select("merchant_id", "status")
+    flagged = F.col("status") == "FLAGGED"
+    per_merchant = t.groupBy("merchant_id").agg(F.count("*").alias("transaction_count"),
+                                                 F.count_if(flagged).alias("flagged_count"))
+    overall = t.agg(F.try_divide(F.count_if(flagged).cast("double"), F.count("*")).alias("overall_share"))
+    m = landed_rows(merchants).where(F.col("risk_level") == level).select(
+        "merchant_id", "merchant_name", "category", "risk_level")
+    return (per_merchant.join(m, "merchant_id", "inner")
+            .withColumn("flagged_share", F.col("flagged_count") / F.col("transaction_count"))
+            .crossJoin(F.broadcast(overall))
+            .where(F.col("flagged_share") > F.col("overall_share"))
+            .select(F.col("merchant_id").try_cast("int").alias("merchant_id"), "merchant_name", "category",
+                    "risk_level", "transaction_count", "flagged_count", "flagged_share", "overall_share"))
+
+
 TRANSACTION_COUNT_SQL = f"""
 SELECT CAST(count(*) AS BIGINT) AS transaction_count FROM bank_transactions WHERE {LANDED_TX_WHERE}
 """
@@ -287,3 +308,16 @@ SELECT CAST(hour(tx_time) AS INTEGER) AS tx_hour, CAST(count(*) AS BIGINT) AS tr
 FROM bank_transactions WHERE {LANDED_TX_WHERE}
 GROUP BY hour(tx_time)
 """
+
+MERCHANT_RISK_MISMATCH_SQL = f"""
+WITH t AS (SELECT * FROM bank_transactions WHERE {LANDED_TX_WHERE}),
+o AS (SELECT CAST(count(*) FILTER (WHERE status = 'FLAGGED') AS DOUBLE) / count(*) AS overall_share FROM t),
+k AS (SELECT merchant_id, count(*) AS n, count(*) FILTER (WHERE status = 'FLAGGED') AS f
+      FROM t GROUP BY merchant_id),
+m AS (SELECT * FROM bank_merchants WHERE {LANDED_MERCHANTS_WHERE} AND risk_level = 'LOW')
+SELECT CAST(m.merchant_id AS INTEGER) AS merchant_id, m.merchant_name, m.category, m.risk_level,
+       CAST(k.n AS BIGINT) AS transaction_count, CAST(k.f AS BIGINT) AS flagged_count,
+       CAST(k.f AS DOUBLE) / k.n AS flagged_share, o.overall_share
+FROM k JOIN m ON m.merchant_id = k.merchant_id, o
+WHERE CAST(k.f AS DOUBLE) / k.n > o.overall_share
+"""

@@ -151,6 +151,11 @@ def fraud_rate_by_hour(spark, tables_dir):
     return dashboards.fraud_rate_by_hour(_t(spark, tables_dir).transactions)
 
 
+def merchant_risk_mismatch(spark, tables_dir, level: str = "LOW"):
+    t = _t(spark, tables_dir)
+    return dashboards.merchant_risk_mismatch(t.transactions, t.merchants, level)
+
+
 def flagged_by_merchant_category(spark, tables_dir):
     t = _t(spark, tables_dir)
     return dashboards.flagged_by_merchant_category(t.transactions, t.merchants)

@@ -191,3 +191,11 @@ def test_fraud_rate_by_hour_counts_every_landed_row(spark):
     got = dashboards.fraud_rate_by_hour(tx_rows(spark, rows)).collect()
     assert sum(r.transaction_count for r in got) == 40
     assert all(0 <= r.tx_hour <= 23 and r.flagged_share == r.flagged_count / r.transaction_count for r in got)
+
+
+def test_merchant_risk_mismatch_on_no_transactions_is_empty(spark):
+    merchants = spark.createDataFrame(
+        [(7, "Shop", "GAMING", "LOW", "Penang", T0)],
+        "merchant_id bigint, merchant_name string, category string, risk_level string, city string, "
+        "created_at timestamp_ntz")
+    assert dashboards.merchant_risk_mismatch(tx_rows(spark, []), merchants).count() == 0
