@@ -243,11 +243,17 @@ def validate_and_quarantine(lake: Lake, feed_lines: DataFrame, feed: str = "tran
     return v
 
 
-def quarantine_report(feed_lines: DataFrame) -> DataFrame:
-    """Rejected feed records per feed and reason (a record with several reasons counts under each)."""
-    records = feed_records(feed_lines)  # one dedupe shuffle, reused by every feed below
+FEEDS = ("transactions", "customers", "merchants", "accounts")
+
+
+def reject_counts(records: DataFrame) -> DataFrame:
+    """Rejected records per feed and reason (a record with several reasons counts under each).
+
+    ``records`` are exploded feed records of any feeds; each feed is validated
+    by its own rules and the counts come from one partial/final aggregate.
+    """
     parts = []
-    for feed in ("transactions", "customers", "merchants", "accounts"):
+    for feed in FEEDS:
         v = validate_records(records.where(F.col("feed") == feed), feed).where(~F.col("accepted"))
         parts.append(v.select(F.lit(feed).alias("feed"), F.explode("reasons").alias("reason")))
     out = parts[0]
@@ -256,5 +262,10 @@ def quarantine_report(feed_lines: DataFrame) -> DataFrame:
     return out.groupBy("feed", "reason").agg(F.count("*").alias("records"))
 
 
+def quarantine_report(feed_lines: DataFrame) -> DataFrame:
+    """Rejected feed records per feed and reason, one copy of each line counted."""
+    return reject_counts(feed_records(feed_lines))  # one dedupe shuffle, reused by every feed
+
+
 def now() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)

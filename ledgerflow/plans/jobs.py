@@ -432,6 +432,13 @@ def stream_sync(spark, tables_dir):
         "line_id", "item", "batch_id", "received_at", "user_id", "merchant_id", "amount", "tx_time", "status", "city")
 
 
+def stream_quarantine_report(spark, tables_dir):
+    work = run_dir(spark, "stream-quarantine")
+    streams.stream_quarantine_report(spark, tables_dir, f"{work}/counts", f"{work}/checkpoint",
+                                     glob="feed_lines.parquet")
+    return streams.quarantine_counts(spark, f"{work}/counts")
+
+
 def stream_dashboard(spark, tables_dir):
     work = run_dir(spark, "stream-dashboard")
     schema = read_table(spark, tables_dir, "bank_transactions").schema

@@ -21,6 +21,7 @@ from ledgerflow.operators.conform import landed_transactions
 from ledgerflow.operators.feed_records import (explode_records, landed_columns, quarantine_rows,
                                                validate_records)
 from ledgerflow.operators.keys import ARRIVAL_ORDER, assign_consecutive_keys
+from ledgerflow.plans.ingest import reject_counts
 from ledgerflow.plans.model import decision, score
 from ledgerflow.sources.lake import Lake
 
@@ -99,6 +100,35 @@ def stream_sync(spark: SparkSession, feed_folder: str, lake_root: str, checkpoin
     return _run(w.start(), available_now)
 
 
+def stream_quarantine_report(spark: SparkSession, feed_folder: str, out_root: str, checkpoint: str,
+                             glob: str | None = None, delay: str = "30 days", available_now: bool = True,
+                             processing_time: str = "5 seconds"):
+    """Keep per-feed, per-reason reject counts current as feed lines land.
+
+    Redelivered lines are dropped by the watermarked dedupe; each micro-batch
+    writes the counts of its new lines under ``epoch=<id>``, replacing them if
+    the micro-batch is replayed, so ``quarantine_counts`` never counts a line twice.
+    """
+    lines = unique_lines(file_stream(spark, feed_folder, FEED_SCHEMA, glob), delay)
+
+    def count(batch: DataFrame, epoch_id: int) -> None:
+        records = explode_records(batch.drop(WATERMARK_COL)).persist()
+        try:
+            reject_counts(records).write.mode("overwrite").parquet(f"{out_root}/epoch={epoch_id}")
+        finally:
+            records.unpersist()
+
+    w = lines.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
+    return _run(w.start(), available_now)
+
+
+def quarantine_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    """The running reject counts: the per-micro-batch counts summed per feed and reason."""
+    return (spark.read.parquet(out_root).groupBy("feed", "reason")
+            .agg(F.sum("records").cast("bigint").alias("records")))
+
+
 def dashboard_pairs(tx: DataFrame) -> DataFrame:
     """Each landed transaction as its (metric, label) contributions: its status, and its city when flagged."""
     landed = landed_transactions(tx)

@@ -63,3 +63,19 @@ def test_stream_fanout_writes_each_record_once_to_both_stores(spark, scratch, sm
     op = store.read("transactions")
     assert op.count() == accepted
     assert sorted(r.tx_id for r in op.collect()) == list(range(1001, 1001 + accepted))
+
+
+def test_stream_quarantine_report_restart_equals_batch(spark, scratch, odd_dir):
+    from ledgerflow.plans.ingest import quarantine_report
+    feed = spark.read.parquet(f"{odd_dir}/feed_lines.parquet")
+    cut = feed.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY batch_id)")).first()[0]
+    landing = f"{scratch}/landing"
+    land(feed.where(F.col("batch_id") <= cut), landing, "part1")
+    streams.stream_quarantine_report(spark, landing, f"{scratch}/counts", f"{scratch}/ck")
+    # a restart with the rest of the lines and a redelivered copy of some early ones
+    land(feed.where(F.col("batch_id") > cut), landing, "part2")
+    land(feed.where(F.col("batch_id") <= cut).orderBy("line_id").limit(50), landing, "part3")
+    streams.stream_quarantine_report(spark, landing, f"{scratch}/counts", f"{scratch}/ck")
+    got = streams.quarantine_counts(spark, f"{scratch}/counts")
+    want = quarantine_report(feed)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
