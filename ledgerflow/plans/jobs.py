@@ -413,6 +413,12 @@ def score_transactions(spark, tables_dir):
     return model.score(fitted, feats).select("tx_id", "prediction", "fraud_probability")
 
 
+def score_drift(spark, tables_dir):
+    fitted, info = _model(spark, tables_dir)
+    t = _t(spark, tables_dir)
+    return model.score_drift(fitted, t.transactions, t.customers, info["offset"])
+
+
 def score_decision(spark, tables_dir):
     return model.score_decision(_t(spark, tables_dir).transactions)
 

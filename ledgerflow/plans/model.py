@@ -34,11 +34,16 @@ TEST_PERCENT = 20
 FOREST = {"numTrees": 100, "maxDepth": 12, "seed": 42, "maxBins": 64, "cacheNodeIds": True}
 
 
-def training_features(tx: DataFrame, customers: DataFrame, offset: int | str = "auto") -> DataFrame:
-    """One row per landed transaction matched to its landed customer: tx_id, features, label."""
+def training_features(tx: DataFrame, customers: DataFrame, offset: int | str = "auto",
+                      extra: tuple[Column, ...] = ()) -> DataFrame:
+    """One row per landed transaction matched to its landed customer: tx_id, features, label.
+
+    ``extra`` columns (expressions over the joined row) are carried alongside.
+    """
     j = offset_key_join(tx, customers, offset)
     return j.select("tx_id", "amount", "age", "credit_limit",
-                    F.hour("tx_time").cast("int").alias("tx_hour"), fraud_label_col("status").alias(LABEL))
+                    F.hour("tx_time").cast("int").alias("tx_hour"), fraud_label_col("status").alias(LABEL),
+                    *extra)
 
 
 def is_test_row(tx_id: Column | str = "tx_id", seed: int = SPLIT_SEED, percent: int = TEST_PERCENT) -> Column:
@@ -229,6 +234,20 @@ def fraud_model(spark: SparkSession, tx: DataFrame, customers: DataFrame, model_
     return load_model(spark, model_path)
 
 
+def score_drift(model: PipelineModel, tx: DataFrame, customers: DataFrame, offset: int) -> DataFrame:
+    """Per day of transaction time: rows scored, share predicted fraud and share actually flagged.
+
+    A model going stale shows as the two shares drifting apart.  Scoring is
+    one pass over the matched rows and the daily figures one aggregate.
+    """
+    feats = training_features(tx, customers, offset, (F.to_date("tx_time").alias("tx_day"),))
+    scored = score(model, feats)
+    return (scored.where(F.col("prediction").isNotNull()).groupBy("tx_day")
+            .agg(F.count("*").alias("scored_count"),
+                 F.avg(F.col("prediction").cast("double")).alias("predicted_share"),
+                 F.avg(F.col(LABEL).cast("double")).alias("flagged_share")))
+
+
 def request_features(requests: DataFrame) -> DataFrame:
     """Service request bodies to features, with the first problem named when a body cannot be scored."""
     v = J.parse(F.col("body"))

@@ -114,3 +114,21 @@ def test_request_refusals(spark, trained):
     got = {r.request_id: r for r in model.score_requests(fitted, req).collect()}
     assert got[1].reason is None and got[1].prediction == 1 and got[1].status == "FLAGGED"
     assert all(got[i].reason is not None and got[i].prediction is None for i in (2, 3, 4))
+
+
+def test_score_drift_matches_row_scores(spark, trained, mid_dir):
+    fitted, info, _ = trained
+    tx = spark.read.parquet(f"{mid_dir}/bank_transactions.parquet")
+    cust = spark.read.parquet(f"{mid_dir}/bank_customers.parquet")
+    drift = {r.tx_day: r for r in model.score_drift(fitted, tx, cust, info["offset"]).collect()}
+    feats = model.training_features(tx, cust, info["offset"], (F.to_date("tx_time").alias("tx_day"),))
+    rows = model.score(fitted, feats).select("tx_day", "prediction", "is_fraud").collect()
+    want = {}
+    for r in rows:
+        n, p, f = want.get(r.tx_day, (0, 0, 0))
+        want[r.tx_day] = (n + 1, p + r.prediction, f + r.is_fraud)
+    assert set(drift) == set(want)
+    for day, (n, p, f) in want.items():
+        d = drift[day]
+        assert d.scored_count == n
+        assert d.predicted_share == pytest.approx(p / n) and d.flagged_share == pytest.approx(f / n)
