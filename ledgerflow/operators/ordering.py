@@ -2,8 +2,9 @@
 
 ``Window.orderBy`` with no partition moves every row into one task.  Instead the
 rows are range-partitioned on the full ordering key (ties on a hot leading value
-are split by the later columns), ranked inside each range bucket, and shifted by
-the totals of the earlier buckets.  The bucket table has one row per bucket, so
+are split by the later columns), ranked inside each range bucket (a row count by
+position after a sort within the bucket, so no second shuffle of the rows), and
+shifted by the totals of the earlier buckets.  The bucket table has one row per bucket, so
 broadcasting it is bounded by the partition count, not by the data.
 """
 
@@ -24,13 +25,21 @@ def ordered_prefix(df: DataFrame, order_cols: list[str], out: str,
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
     measure = F.lit(1).cast("bigint") if value is None else value.cast("bigint")
-    ranged = (df.withColumn("_measure", measure)
-                .repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order_cols])
+    ranged = (df.withColumn("_measure", measure).repartitionByRange(n, *order)
                 .withColumn(_BUCKET, F.spark_partition_id()))
-    in_bucket = Window.partitionBy(_BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    local = ranged.withColumn("_local", F.sum("_measure").over(
-        in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    if value is None:
+        # A row count needs no window: sorted inside its range bucket, a row's
+        # rank is its position, read off monotonically_increasing_id (bucket
+        # index in the upper bits, position in the lower 33), with no shuffle.
+        base = F.spark_partition_id().cast("bigint") * F.lit(1 << 33)
+        local = ranged.sortWithinPartitions(*order).withColumn(
+            "_local", F.monotonically_increasing_id() - base + F.lit(1))
+    else:
+        in_bucket = Window.partitionBy(_BUCKET).orderBy(*order)
+        local = ranged.withColumn("_local", F.sum("_measure").over(
+            in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     totals = local.groupBy(_BUCKET).agg(F.sum("_measure").alias("_bucket_total"))
     offsets = totals.select(
         _BUCKET,

@@ -199,3 +199,19 @@ def test_merchant_risk_mismatch_on_no_transactions_is_empty(spark):
         "merchant_id bigint, merchant_name string, category string, risk_level string, city string, "
         "created_at timestamp_ntz")
     assert dashboards.merchant_risk_mismatch(tx_rows(spark, []), merchants).count() == 0
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 64])
+def test_ordered_prefix_ranks_equal_a_sorted_count(spark, buckets):
+    from ledgerflow.operators.ordering import ordered_prefix
+    # a hot leading value (a third of the rows), nulls in it, and more buckets than distinct values
+    rows = [(None if i % 11 == 0 else (5 if i % 3 == 0 else i % 7), i, i % 4) for i in range(300)]
+    df = spark.createDataFrame(rows, "a int, b int, w int")
+    got = {(r.a, r.b): (r.rank, r.run) for r in ordered_prefix(
+        ordered_prefix(df, ["a", "b"], "rank", buckets=buckets), ["a", "b"], "run", value=F.col("w"),
+        buckets=buckets).collect()}
+    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] if r[0] is not None else 0, r[1]))
+    run = 0
+    for rank, (a, b, w) in enumerate(ordered, start=1):
+        run += w
+        assert got[(a, b)] == (rank, run)
