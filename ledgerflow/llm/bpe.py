@@ -14,6 +14,7 @@ import hashlib
 import json
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerflow.llm.word_blocks import answer_documents, code_documents, vocabularies
+from ledgerflow.llm.word_blocks import answer_documents, code_documents, pack, unpack, unpack_words, vocabularies
 
 # The split pattern of byte-level BPE vocabularies.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -77,23 +78,26 @@ def encode_words(words: DataFrame, tokenizer_json: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(tokenizer_text.value)
-        known: dict[bytes, bytes] = {}
+        known: dict[bytes, list[int]] = {}
         shard = None
         for batch in batches:
-            for block, at, words in zip(batch["block"].to_pylist(), batch["shard"].to_pylist(),
-                                        batch["words"].to_pylist()):
+            for block, at, packed in zip(batch["block"].to_pylist(), batch["shard"].to_pylist(),
+                                         batch["words"].to_pylist()):
+                words = unpack_words(packed)
                 if at != shard:  # rows come sorted by shard, so the table of one shard is enough
                     known, shard = {}, at
                 new = [w for w in words if w not in known]
                 for w, e in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new],
                                                                  add_special_tokens=False)):
-                    known[w] = np.array(e.ids, "<i4").tobytes()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block]), pa.array([at], pa.int32()),
-                     pa.array([[known[w] for w in words]], pa.list_(pa.binary()))], ["block", "shard", "answer"])
+                    known[w] = e.ids
+                ids = [known[w] for w in words]
+                sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+                answer = {"sizes": pack(sizes), "ids": pack(np.fromiter(chain.from_iterable(ids), np.int64, sizes.sum()))}
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([at], pa.int32()), pa.array([answer])],
+                                                 ["block", "shard", "answer"])
 
     return (words.select("block", "shard", "words").repartition(F.col("shard")).sortWithinPartitions("shard")
-            .mapInArrow(encode, "block string, shard int, answer array<binary>"))
+            .mapInArrow(encode, "block string, shard int, answer struct<sizes:binary,ids:binary>"))
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -110,10 +114,9 @@ def encode_and_decode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
 
     def finish(doc_ids, flags, starts, ends, slots, answer):
         piece = pieces.value
-        ids = [np.frombuffer(a, "<i4").tolist() for a in answer]
-        written = np.array([",".join(map(str, x)) for x in ids] + [""], object)[:-1]
-        decoded = np.array([b"".join(map(piece.__getitem__, x)) for x in ids] + [b""], object)[:-1]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        written = np.array([",".join(map(str, x)) for x in answer] + [""], object)[:-1]
+        decoded = np.array([b"".join(map(piece.__getitem__, x)) for x in answer] + [b""], object)[:-1]
+        sizes = np.fromiter(map(len, answer), np.int64, len(answer))
         n, ids_sha, text_sha = [], [], []
         for a, b in zip(starts, ends):
             at = slots[a:b]
@@ -124,8 +127,13 @@ def encode_and_decode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         return {"doc_id": pa.array(doc_ids, pa.int64()), "n_tokens": pa.array(n, pa.int64()),
                 "ids_sha256": pa.array(ids_sha, pa.string()), "decoded_sha256": pa.array(text_sha, pa.string())}
 
-    def read(codes: list[bytes]) -> np.ndarray:
-        return np.array([*codes, b""], object)[:-1]
+    def read(codes: dict[str, bytes]) -> np.ndarray:
+        """The ids of each word of a shard."""
+        sizes, ids = unpack(codes["sizes"]), unpack(codes["ids"]).tolist()
+        out = np.empty(len(sizes), object)
+        for i, (a, b) in enumerate(pairwise([0, *np.cumsum(sizes).tolist()])):
+            out[i] = ids[a:b]
+        return out
 
     return answer_documents(blocks, encode_words(vocabularies(blocks), tokenizer_json), read, finish,
                             "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")

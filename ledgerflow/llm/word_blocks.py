@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.session import materialize
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20
 
-_CODED = ("block string, doc_ids array<bigint>, flags binary, ends binary, slots binary, word_order binary, "
-          "shards array<struct<shard:int, words:array<binary>, counts:binary>>")
+_CODED = ("block string, doc_ids array<bigint>, flags binary, ends binary, slots binary, shard_of binary, "
+          "shards array<struct<shard:int, words:binary, counts:binary>>")
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -44,6 +44,16 @@ def unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").reshape(-1).astype(np.int64)
 
 
+def pack_words(words: list[bytes]) -> bytes:
+    """Words of UTF-8 text, which never holds the byte 255."""
+    return zstandard.ZstdCompressor(level=3).compress(b"\xff".join(words))
+
+
+def unpack_words(data: bytes) -> list[bytes]:
+    """The words of ``pack_words``, for at least one word."""
+    return zstandard.ZstdDecompressor().decompress(data).split(b"\xff")
+
+
 def shard_count(df: DataFrame) -> int:
     """One shard of the vocabulary for each shuffle partition of the session."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -65,17 +75,22 @@ def code_documents(docs: DataFrame, split: Callable[[bytes], list[bytes]], label
         slot.default_factory = slot.__len__
 
         def block() -> pa.RecordBatch:
-            words = list(slot)
-            shard = np.fromiter((zlib.crc32(w) % shards for w in words), np.int64, len(words))
-            order = np.argsort(shard, kind="stable")
+            found = list(slot)
             all_slots = np.concatenate(coded)
+            frequent = np.argsort(-np.bincount(all_slots, minlength=len(found)), kind="stable")
+            words = [found[i] for i in frequent]  # frequent words get small numbers, which pack well
+            rank = np.empty(len(words), np.int32)
+            rank[frequent] = np.arange(len(words), dtype=np.int32)
+            all_slots = rank[all_slots]
+            shard = np.fromiter((zlib.crc32(w) % shards for w in words), np.int32, len(words))
+            order = np.argsort(shard, kind="stable")
             lengths = np.fromiter(map(len, coded), np.int64, len(coded))
             counts = np.bincount(all_slots[np.repeat(np.array(flags, bool), lengths)], minlength=len(words))
             bounds = np.searchsorted(shard[order], np.arange(shards + 1))
-            cut = [{"shard": s, "words": [words[i] for i in order[a:b]], "counts": pack(counts[order[a:b]])}
+            cut = [{"shard": s, "words": pack_words([words[i] for i in order[a:b]]), "counts": pack(counts[order[a:b]])}
                    for s, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
             row = {"block": uuid.uuid4().hex, "doc_ids": ids, "flags": np.array(flags, np.uint8).tobytes(),
-                   "ends": pack(np.cumsum(lengths)), "slots": pack(all_slots), "word_order": pack(order),
+                   "ends": pack(np.cumsum(lengths)), "slots": pack(all_slots), "shard_of": pack(shard),
                    "shards": cut}
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
@@ -85,7 +100,7 @@ def code_documents(docs: DataFrame, split: Callable[[bytes], list[bytes]], label
                 words = split(text or b"")
                 ids.append(doc_id)
                 flags.append(bool(flag))
-                coded.append(np.fromiter(map(slot.__getitem__, words), np.int64, len(words)))
+                coded.append(np.fromiter(map(slot.__getitem__, words), np.int32, len(words)))
                 size += len(text or b"")
                 if size >= block_bytes:
                     yield block()
@@ -96,14 +111,14 @@ def code_documents(docs: DataFrame, split: Callable[[bytes], list[bytes]], label
 
     schema = pa.schema([
         ("block", pa.string()), ("doc_ids", pa.list_(pa.int64())), ("flags", pa.binary()), ("ends", pa.binary()),
-        ("slots", pa.binary()), ("word_order", pa.binary()),
-        ("shards", pa.list_(pa.struct([("shard", pa.int32()), ("words", pa.list_(pa.binary())),
+        ("slots", pa.binary()), ("shard_of", pa.binary()),
+        ("shards", pa.list_(pa.struct([("shard", pa.int32()), ("words", pa.binary()),
                                        ("counts", pa.binary())])))])
     return materialize(docs.select("doc_id", "text", "flag").mapInArrow(code, _CODED), label)
 
 
 def vocabularies(blocks: DataFrame) -> DataFrame:
-    """The distinct words of every block, a row for each shard: block, shard, words, counts."""
+    """The distinct words of every block, a row for each shard: block, shard, words and counts, both packed."""
     return blocks.select("block", F.explode("shards").alias("s")).select("block", "s.shard", "s.words", "s.counts")
 
 
@@ -120,7 +135,7 @@ def answer_documents(blocks: DataFrame, answers: DataFrame, read: Callable[[obje
         parts = [read(x) for x in right.sort_by("shard")["answer"].to_pylist()]
         out = []
         for row in left.to_pylist():
-            order = unpack(row["word_order"])
+            order = np.argsort(unpack(row["shard_of"]), kind="stable")
             by_shard = np.concatenate(parts) if parts else np.empty(0)
             answer = np.empty_like(by_shard)
             answer[order] = by_shard
@@ -130,5 +145,5 @@ def answer_documents(blocks: DataFrame, answers: DataFrame, read: Callable[[obje
                               unpack(row["slots"]), answer))
         return pa.concat_tables([pa.table(x) for x in out])
 
-    texts = blocks.select("block", "doc_ids", "flags", "ends", "slots", "word_order")
+    texts = blocks.select("block", "doc_ids", "flags", "ends", "slots", "shard_of")
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(join, schema)
