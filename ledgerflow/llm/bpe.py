@@ -76,6 +76,8 @@ def encode_words(words: DataFrame, tokenizer_json: str) -> DataFrame:
     """Encode vocabulary shards (block, shard, words): equal words meet in one task and are encoded once there."""
     tokenizer_text = words.sparkSession.sparkContext.broadcast(tokenizer_json)
 
+    kind = pa.struct([("sizes", pa.binary()), ("ids", pa.binary())])
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(tokenizer_text.value)
         known: dict[bytes, list[int]] = {}
@@ -93,7 +95,7 @@ def encode_words(words: DataFrame, tokenizer_json: str) -> DataFrame:
                 ids = [known[w] for w in words]
                 sizes = np.fromiter(map(len, ids), np.int64, len(ids))
                 answer = {"sizes": pack(sizes), "ids": pack(np.fromiter(chain.from_iterable(ids), np.int64, sizes.sum()))}
-                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([at], pa.int32()), pa.array([answer])],
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([at], pa.int32()), pa.array([answer], kind)],
                                                  ["block", "shard", "answer"])
 
     return (words.select("block", "shard", "words").repartition(F.col("shard")).sortWithinPartitions("shard")
