@@ -34,14 +34,20 @@ _CODED = ("block string, doc_ids array<bigint>, flags binary, ends binary, slots
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers below 2**32, byte planes apart (high bytes are mostly zero), compressed."""
-    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return zstandard.ZstdCompressor(level=3).compress(planes.tobytes())
+    """Whole numbers below 2**32, compressed: a byte for each small one, byte planes apart for the rest."""
+    first = np.minimum(numbers, 255).astype(np.uint8)
+    rest = (numbers[first == 255] - 255).astype("<u4").view(np.uint8).reshape(-1, 4).T
+    data = len(first).to_bytes(8, "little") + first.tobytes() + np.ascontiguousarray(rest).tobytes()
+    return zstandard.ZstdCompressor(level=3).compress(data)
 
 
 def unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").reshape(-1).astype(np.int64)
+    data = zstandard.ZstdDecompressor().decompress(data)
+    end = 8 + int.from_bytes(data[:8], "little")
+    numbers = np.frombuffer(data[8:end], np.uint8).astype(np.int64)
+    rest = np.ascontiguousarray(np.frombuffer(data[end:], np.uint8).reshape(4, -1).T)
+    numbers[numbers == 255] += rest.view("<u4").reshape(-1)
+    return numbers
 
 
 def pack_words(words: list[bytes]) -> bytes:
