@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain decimal text: optional sign, digits, optional point and digits.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Timestamp text of exactly the form yyyy-MM-dd HH:mm:ss.
-TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def parse(text: Column) -> Column:
@@ -73,8 +73,8 @@ def money_value(f: Column) -> Column:
 def money_decimal(f: Column, precision: int = 10, scale: int = 2) -> Column:
     """A decimal rounded half-up to ``scale`` from a number or decimal text; null when it does not fit."""
     text = as_text(f)
-    wide = (F.when(is_number(f), F.try_variant_get(f, "$", "decimal(38,10)"))
-             .when(is_string(f) & text.rlike(DECIMAL_TEXT), text.try_cast("decimal(38,10)")))
+    wide = (F.when(is_number(f), F.try_variant_get(f, "$", "decimal(38,18)"))
+             .when(is_string(f) & text.rlike(DECIMAL_TEXT), text.try_cast("decimal(38,18)")))
     return F.round(wide, scale).try_cast(f"decimal({precision},{scale})")
 
 

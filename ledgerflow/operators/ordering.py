@@ -4,7 +4,9 @@
 rows are range-partitioned on the full ordering key (ties on a hot leading value
 are split by the later columns), ranked inside each range bucket (a row count by
 position after a sort within the bucket, so no second shuffle of the rows), and
-shifted by the totals of the earlier buckets.  The bucket table has one row per bucket, so
+shifted by the totals of the earlier buckets.  The bucketed rows are written once and
+the totals taken from those files: a second range shuffle would draw its own sample and
+so other boundaries.  The bucket table has one row per bucket, so
 broadcasting it is bounded by the partition count, not by the data.
 """
 
@@ -13,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.session import materialize
+
 _BUCKET = "_range_bucket"
 
 
@@ -40,6 +44,7 @@ def ordered_prefix(df: DataFrame, order_cols: list[str], out: str,
         in_bucket = Window.partitionBy(_BUCKET).orderBy(*order)
         local = ranged.withColumn("_local", F.sum("_measure").over(
             in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    local = materialize(local, "ordered")
     totals = local.groupBy(_BUCKET).agg(F.sum("_measure").alias("_bucket_total"))
     offsets = totals.select(
         _BUCKET,

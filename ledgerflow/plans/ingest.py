@@ -10,7 +10,6 @@ nothing is duplicated; the cursor moves only once the load row exists.
 from __future__ import annotations
 
 import dataclasses
-import datetime as dt
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ from ledgerflow.operators.governance import tag_pii
 from ledgerflow.operators.keys import ARRIVAL_ORDER, assign_consecutive_keys, current_max
 from ledgerflow.operators.ordering import ordered_prefix
 from ledgerflow.operators.validate import validate_source_rows
-from ledgerflow.schemas import ANALYTICAL_COLUMNS, ANALYTICAL_KEYS, PII_COLUMNS, SOURCE_TRANSACTIONS
+from ledgerflow.schemas import ANALYTICAL_COLUMNS, ANALYTICAL_KEYS, PII_COLUMNS
 from ledgerflow.session import materialize
 from ledgerflow.sources.lake import BATCH_COL, Lake
 from ledgerflow.sources.operational import extract_above, extract_accounts_above
@@ -97,6 +96,9 @@ def sync_table(lake: Lake, source_rows: DataFrame, table: str, cursor="stored",
     source = SOURCE_NAMES[table]
     if table == "accounts":
         loaded = lake.scan("accounts").select("account_id")
+        refused = lake.quarantined("accounts")
+        if refused is not None:
+            loaded = loaded.unionByName(refused.select("source.account_id"))
         rows, hi = extract_accounts_above(source_rows, lo, overlap_ms, loaded)
     else:
         rows, hi = extract_above(source_rows, ANALYTICAL_KEYS[table], lo)
@@ -201,8 +203,6 @@ def feed_source_rows(feed_lines: DataFrame, feed: str) -> DataFrame:
     values, reasons = [], []
     for name, kind in FEED_SOURCE_FIELDS[feed]:
         v, r = _source_value(name, kind, F.col("rec"))
-        if name in {"name"} and feed == "customers":
-            v = mask_last4(v)
         values.append(v.alias(name))
         reasons.append(r)
     out = recs.select("line_id", "batch_id", "item", "received_at", *values,
@@ -231,10 +231,6 @@ def feed_to_source(feed_lines: DataFrame, source_table: DataFrame, store, feed:
     return accepted
 
 
-def source_transactions_schema():
-    return SOURCE_TRANSACTIONS
-
-
 def validate_and_quarantine(lake: Lake, feed_lines: DataFrame, feed: str = "transactions",
                             batch_id: int = 1) -> DataFrame:
     """Every record of a feed with its verdict and reasons; rejects go to the quarantine table."""
@@ -265,7 +261,3 @@ def reject_counts(records: DataFrame) -> DataFrame:
 def quarantine_report(feed_lines: DataFrame) -> DataFrame:
     """Rejected feed records per feed and reason, one copy of each line counted."""
     return reject_counts(feed_records(feed_lines))  # one dedupe shuffle, reused by every feed
-
-
-def now() -> dt.datetime:
-    return dt.datetime.now().replace(microsecond=0)

@@ -430,9 +430,14 @@ def score_requests_batch(spark, tables_dir):
 
 # Streaming
 
+def _table_stream(tables_dir: str, name: str) -> str:
+    """The path of a table for a file stream, as a pattern: it then may be one file or a folder of files."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def stream_sync(spark, tables_dir):
     work = run_dir(spark, "stream-sync")
-    streams.stream_sync(spark, tables_dir, f"{work}/lake", f"{work}/checkpoint", glob="feed_lines.parquet")
+    streams.stream_sync(spark, _table_stream(tables_dir, "feed_lines"), f"{work}/lake", f"{work}/checkpoint")
     lake = Lake(spark, f"{work}/lake")
     return lake.scan("feed_transactions").select(
         "line_id", "item", "batch_id", "received_at", "user_id", "merchant_id", "amount", "tx_time", "status", "city")
@@ -440,16 +445,14 @@ def stream_sync(spark, tables_dir):
 
 def stream_quarantine_report(spark, tables_dir):
     work = run_dir(spark, "stream-quarantine")
-    streams.stream_quarantine_report(spark, tables_dir, f"{work}/counts", f"{work}/checkpoint",
-                                     glob="feed_lines.parquet")
+    streams.stream_quarantine_report(spark, _table_stream(tables_dir, "feed_lines"), f"{work}/counts", f"{work}/checkpoint")
     return streams.quarantine_counts(spark, f"{work}/counts")
 
 
 def stream_dashboard(spark, tables_dir):
     work = run_dir(spark, "stream-dashboard")
     schema = read_table(spark, tables_dir, "bank_transactions").schema
-    streams.stream_dashboard(spark, tables_dir, f"{work}/counts", f"{work}/checkpoint", schema,
-                             glob="bank_transactions.parquet")
+    streams.stream_dashboard(spark, _table_stream(tables_dir, "bank_transactions"), f"{work}/counts", f"{work}/checkpoint", schema)
     return spark.read.parquet(f"{work}/counts")
 
 
@@ -457,8 +460,8 @@ def stream_scoring(spark, tables_dir):
     fitted, info = _model(spark, tables_dir)
     work = run_dir(spark, "stream-scoring")
     schema = read_table(spark, tables_dir, "bank_transactions").schema
-    streams.stream_scoring(spark, tables_dir, _t(spark, tables_dir).customers, fitted, info["offset"],
-                           f"{work}/scores", f"{work}/checkpoint", schema, glob="bank_transactions.parquet")
+    streams.stream_scoring(spark, _table_stream(tables_dir, "bank_transactions"), _t(spark, tables_dir).customers, fitted, info["offset"],
+                           f"{work}/scores", f"{work}/checkpoint", schema)
     return spark.read.parquet(f"{work}/scores")
 
 
@@ -467,8 +470,8 @@ def stream_fanout(spark, tables_dir):
     store = ParquetStore(spark, f"{work}/operational")
     store.create("transactions", SOURCE_TRANSACTIONS)
     base = keys.current_max(_t(spark, tables_dir).transactions, "tx_id")
-    streams.stream_fanout(spark, tables_dir, f"{work}/lake", store, "transactions", base,
-                          f"{work}/checkpoint", glob="feed_lines.parquet")
+    streams.stream_fanout(spark, _table_stream(tables_dir, "feed_lines"), f"{work}/lake", store, "transactions", base,
+                          f"{work}/checkpoint")
     return Lake(spark, f"{work}/lake").scan("fanout_transactions").select(
         "tx_id", "line_id", "item", "user_id", "merchant_id", "amount", "tx_time", "status", "city")
 

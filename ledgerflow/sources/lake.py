@@ -26,8 +26,6 @@ LOADS_SCHEMA = T.StructType([
     T.StructField("rows_rejected", T.LongType()),
 ])
 
-QUARANTINE_COLUMNS = ["reasons"]
-
 
 class Lake:
     """A folder holding analytical tables, their quarantine and the loads table."""
@@ -79,15 +77,25 @@ class Lake:
 
     # data
     def write_batch(self, df: DataFrame, table: str, batch_id: int | None = None) -> None:
-        """Write rows as their batch partition(s), replacing only those partitions."""
-        out = df if batch_id is None else df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("bigint"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        """Write rows as their batch partition(s), replacing only those partitions.
+
+        With a ``batch_id``, an attempt without rows also replaces what an earlier one left.
+        """
+        if batch_id is not None:
+            df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+                f"{self.table_path(table)}/{BATCH_COL}={int(batch_id)}")
+            return
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COL).parquet(self.table_path(table)))
 
     def write_quarantine(self, df: DataFrame, table: str, batch_id: int) -> None:
-        (df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("bigint"))
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(BATCH_COL).parquet(self.quarantine_path(table)))
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+            f"{self.quarantine_path(table)}/{BATCH_COL}={int(batch_id)}")
+
+    def quarantined(self, table: str) -> DataFrame | None:
+        """The refused source rows of ``table``, or None before the first of them."""
+        path = self.quarantine_path(table)
+        return self.spark.read.parquet(path) if self._exists(path) else None
 
     def scan_all_batches(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """Every written batch, finished or not, with ``_batch_id``.

@@ -4,10 +4,9 @@ Sources are file streams over landed Parquet.  Each job keeps its progress in a
 checkpoint folder; sinks are either Spark's file sink (exactly-once through its
 metadata log) or ``foreachBatch`` writes keyed by the micro-batch id, so a
 replayed micro-batch rewrites its own partition instead of adding rows.
-Redelivered feed lines are dropped by a watermark-bounded dedupe on
-``line_id``: state covers only the delay window, and a copy older than the
-watermark is dropped as late, which is what a copy should be.  Event time
-(``tx_time``) never drops a row.
+Redelivered feed lines are told by their ``line_id``: each micro-batch is compared
+with the ids of all earlier ones, so neither a late first delivery is lost nor a late
+copy counted.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from ledgerflow.operators.feed_records import (explode_records, landed_columns,
 from ledgerflow.operators.keys import ARRIVAL_ORDER, assign_consecutive_keys
 from ledgerflow.plans.ingest import reject_counts
 from ledgerflow.plans.model import decision, score
+from ledgerflow.session import materialize
 from ledgerflow.sources.lake import Lake
 
 FEED_SCHEMA = T.StructType([
@@ -43,17 +43,22 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: st
     return r.parquet(folder)
 
 
-WATERMARK_COL = "_received_ts"
+def first_deliveries(batch: DataFrame, epoch_id: int, seen_path: str) -> DataFrame:
+    """The lines of a micro-batch that no earlier one held, each once, however late they arrive.
 
-
-def unique_lines(lines: DataFrame, delay: str = "30 days") -> DataFrame:
-    """Drop redelivered copies of a line; state is kept for ``delay`` of landing time.
-
-    The watermark runs on a zone-fixed copy of ``received_at`` (watermarks need a
-    zoned timestamp); it is dropped again inside each micro-batch.
+    The line ids of every micro-batch are kept under ``seen_path``.  A replayed one
+    replaces its own ids and compares with the same earlier ones, so it gives the same rows.
+    The rows are written once, as their users read them several times.
     """
-    return (lines.withColumn(WATERMARK_COL, F.col("received_at").cast("timestamp"))
-            .withWatermark(WATERMARK_COL, delay).dropDuplicatesWithinWatermark(["line_id"]))
+    lines = batch.dropDuplicates(["line_id"])
+    if epoch_id > 0:
+        ids = materialize(lines.select("line_id"), "micro-batch-ids")
+        low, high = ids.agg(F.min("line_id"), F.max("line_id")).first()
+        seen = batch.sparkSession.read.parquet(seen_path).where(F.col("epoch") < epoch_id)
+        lines = lines.join(seen.where(F.col("line_id").between(low, high)).select("line_id"), "line_id", "left_anti")
+    lines = materialize(lines, "micro-batch")
+    lines.select("line_id").write.mode("overwrite").parquet(f"{seen_path}/epoch={epoch_id}")
+    return lines
 
 
 def _run(query, await_all: bool = True):
@@ -69,7 +74,7 @@ def _already_recorded(lake: Lake, target: str, batch_id: int) -> bool:
 
 
 def stream_sync(spark: SparkSession, feed_folder: str, lake_root: str, checkpoint: str,
-                feed: str = "transactions", glob: str | None = None, delay: str = "30 days",
+                feed: str = "transactions", glob: str | None = None,
                 available_now: bool = True, processing_time: str = "5 seconds"):
     """Keep landing one feed's records in the analytical table, validated and typed.
 
@@ -78,11 +83,11 @@ def stream_sync(spark: SparkSession, feed_folder: str, lake_root: str, checkpoin
     """
     lake = Lake(spark, lake_root)
     target = f"feed_{feed}"
-    lines = unique_lines(file_stream(spark, feed_folder, FEED_SCHEMA, glob).where(F.col("feed") == feed), delay)
+    lines = file_stream(spark, feed_folder, FEED_SCHEMA, glob).where(F.col("feed") == feed)
 
     def land(batch: DataFrame, epoch_id: int) -> None:
         batch_id = epoch_id + 1
-        v = validate_records(explode_records(batch.drop(WATERMARK_COL)), feed).persist()
+        v = validate_records(explode_records(first_deliveries(batch, epoch_id, f"{lake_root}/_lines/{target}")), feed).persist()
         try:
             counts = v.agg(F.count("*").alias("n"), F.count_if("accepted").alias("ok"),
                            F.count_if(F.col("item") <= 1).alias("lines")).first()
@@ -101,18 +106,18 @@ def stream_sync(spark: SparkSession, feed_folder: str, lake_root: str, checkpoin
 
 
 def stream_quarantine_report(spark: SparkSession, feed_folder: str, out_root: str, checkpoint: str,
-                             glob: str | None = None, delay: str = "30 days", available_now: bool = True,
+                             glob: str | None = None, available_now: bool = True,
                              processing_time: str = "5 seconds"):
     """Keep per-feed, per-reason reject counts current as feed lines land.
 
-    Redelivered lines are dropped by the watermarked dedupe; each micro-batch
+    Lines that came before are dropped; each micro-batch
     writes the counts of its new lines under ``epoch=<id>``, replacing them if
     the micro-batch is replayed, so ``quarantine_counts`` never counts a line twice.
     """
-    lines = unique_lines(file_stream(spark, feed_folder, FEED_SCHEMA, glob), delay)
+    lines = file_stream(spark, feed_folder, FEED_SCHEMA, glob)
 
     def count(batch: DataFrame, epoch_id: int) -> None:
-        records = explode_records(batch.drop(WATERMARK_COL)).persist()
+        records = explode_records(first_deliveries(batch, epoch_id, f"{out_root}/_lines")).persist()
         try:
             reject_counts(records).write.mode("overwrite").parquet(f"{out_root}/epoch={epoch_id}")
         finally:
@@ -185,7 +190,7 @@ def stream_scoring(spark: SparkSession, tx_folder: str, customers: DataFrame, mo
 
 
 def stream_fanout(spark: SparkSession, feed_folder: str, lake_root: str, store, store_table: str,
-                  key_base: int, checkpoint: str, glob: str | None = None, delay: str = "30 days",
+                  key_base: int, checkpoint: str, glob: str | None = None,
                   available_now: bool = True, processing_time: str = "5 seconds"):
     """Send every accepted transaction record to the operational store and the analytical table.
 
@@ -196,21 +201,21 @@ def stream_fanout(spark: SparkSession, feed_folder: str, lake_root: str, store,
     """
     lake = Lake(spark, lake_root)
     target = "fanout_transactions"
-    lines = unique_lines(file_stream(spark, feed_folder, FEED_SCHEMA, glob)
-                         .where(F.col("feed") == "transactions"), delay)
+    lines = file_stream(spark, feed_folder, FEED_SCHEMA, glob).where(F.col("feed") == "transactions")
 
     def fan_out(batch: DataFrame, epoch_id: int) -> None:
         batch_id = epoch_id + 1
         earlier = (lake.loads().where((F.col("target") == target) & (F.col("batch_id") < batch_id))
                    .agg(F.sum("rows_written")).first()[0]) or 0
-        v = validate_records(explode_records(batch.drop(WATERMARK_COL)), "transactions").where("accepted")
+        new = first_deliveries(batch, epoch_id, f"{lake_root}/_lines/{target}")
+        v = validate_records(explode_records(new), "transactions").where("accepted")
         keyed = assign_consecutive_keys(v, int(key_base) + int(earlier), out="tx_id", order=ARRIVAL_ORDER)
         rows = keyed.select("tx_id", "line_id", "item", *landed_columns("transactions")).persist()
         try:
             written = rows.count()
             store.append(rows.select("tx_id", F.col("user_id").cast("bigint").alias("user_id"),
                                      F.col("merchant_id").cast("bigint").alias("merchant_id"),
-                                     F.col("amount").cast("decimal(10,2)").alias("amount"), "tx_time", "status",
+                                     F.col("amount").try_cast("decimal(10,2)").alias("amount"), "tx_time", "status",
                                      F.col("city").alias("location")), store_table, "tx_id")
             lake.write_batch(rows, target, batch_id)
             if not _already_recorded(lake, target, batch_id):

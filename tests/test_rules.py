@@ -215,3 +215,20 @@ def test_ordered_prefix_ranks_equal_a_sorted_count(spark, buckets):
     for rank, (a, b, w) in enumerate(ordered, start=1):
         run += w
         assert got[(a, b)] == (rank, run)
+
+
+def test_ranks_stay_exact_in_a_large_file_with_more_columns(spark, scratch):
+    from ledgerflow.operators.ordering import ordered_prefix
+    rows = spark.range(200_000).select((F.col("id") * 7919 % 200_003).alias("a"), F.md5(F.col("id").cast("string")).alias("b"))
+    rows.coalesce(1).write.parquet(f"{scratch}/rows")
+    ranked = ordered_prefix(spark.read.parquet(f"{scratch}/rows"), ["a"], "rank", buckets=16)
+    assert ranked.agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first() == (200_000, 1, 200_000)
+    assert ranked.orderBy("a").limit(3).select("rank").collect() == [(1,), (2,), (3,)]
+
+
+def test_feed_values_end_where_the_text_ends(spark):
+    from ledgerflow.functions import json_values as J
+    lines = spark.createDataFrame([('"12.50\\n"',), ('"2026-03-01 09:00:00\\n"',), ("1.00499999999995",)], "j string")
+    v = J.parse(F.col("j"))
+    got = lines.select(J.money_value(v), J.time_value(v), J.money_decimal(v)).collect()
+    assert [tuple(r) for r in got[:2]] == [(None, None, None)] * 2 and str(got[2][2]) == "1.00"

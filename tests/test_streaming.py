@@ -79,3 +79,25 @@ def test_stream_quarantine_report_restart_equals_batch(spark, scratch, odd_dir):
     got = streams.quarantine_counts(spark, f"{scratch}/counts")
     want = quarantine_report(feed)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_first_delivery_lands_however_late_it_comes(spark, scratch, small_dir):
+    feed = spark.read.parquet(f"{small_dir}/feed_lines.parquet")
+    lines = validated_feed(feed, "transactions").where("accepted").select("line_id").distinct().limit(3).collect()
+    day = {r.line_id: d for r, d in zip(lines, (90, 91, 0))}  # received on these days, in this order of arrival
+    for line_id, d in [*day.items(), (lines[2].line_id, 0)]:
+        land(feed.where(F.col("line_id") == line_id).limit(1).withColumn(
+            "received_at", F.lit(dt.datetime(2026, 1, 1) + dt.timedelta(days=d)).cast("timestamp_ntz")), f"{scratch}/landing", "late")
+        streams.stream_sync(spark, f"{scratch}/landing", f"{scratch}/lake", f"{scratch}/ck")
+    landed = Lake(spark, f"{scratch}/lake").scan("feed_transactions")
+    assert sorted({r.line_id for r in landed.collect()}) == sorted(day)
+    assert landed.count() == landed.select("line_id", "item").distinct().count()
+
+
+def test_streams_read_tables_that_are_folders(spark, scratch, small_dir):
+    from ledgerflow.plans import jobs
+    for name in ("feed_lines", "bank_transactions"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/tables/{name}.parquet")
+    for job in (jobs.stream_sync, jobs.stream_quarantine_report, jobs.stream_dashboard, jobs.stream_fanout):
+        one, many = job(spark, small_dir), job(spark, f"{scratch}/tables")
+        assert one.count() > 0 and sorted(map(str, one.collect())) == sorted(map(str, many.collect()))
