@@ -84,24 +84,27 @@ def transaction_visuals(landed: DataFrame, k: int = 5) -> DataFrame:
     """Total, status split and top-k flagged cities from one scan and one aggregate.
 
     ``GROUPING SETS ((), (status), (city))`` expands each row three ways before
-    the map-side partial aggregate, so the shuffle carries only group rows.
+    the map-side partial aggregate, so the shuffle carries only group rows.  One
+    row of weight 0 is added, so that the total is there, as 0, when no row is.
     Returns (visual, label, rank, value) rows; rank is set for the city visual only.
     """
-    base = landed.select("status", F.col("location").alias("city"))
-    agg = base.groupingSets([[], ["status"], ["city"]], "status", "city").agg(
-        F.grouping_id().alias("g"), F.count("*").alias("n"),
+    base = landed.select("status", F.col("location").alias("city"), F.lit(1).alias("w"))
+    nothing = landed.sparkSession.range(1).select(F.lit(None).cast("string").alias("status"),
+                                                  F.lit(None).cast("string").alias("city"), F.lit(0).alias("w"))
+    agg = base.unionByName(nothing).groupingSets([[], ["status"], ["city"]], "status", "city").agg(
+        F.grouping_id().alias("g"), F.sum("w").alias("n"),
         F.count_if(F.col("status") == "FLAGGED").alias("flagged"))
     visual = (F.when(F.col("g") == 3, F.lit("transaction_count"))
                .when(F.col("g") == 1, F.lit("status_breakdown")).otherwise(F.lit("top_flagged_cities")))
     label = F.when(F.col("g") == 1, F.col("status")).when(F.col("g") == 2, F.col("city"))
     value = F.when(F.col("g") == 2, F.col("flagged")).otherwise(F.col("n"))
-    rows = agg.where((F.col("g") != 2) | (F.col("flagged") > 0)).select(
-        visual.alias("visual"), label.alias("label"), value.alias("value"))
-    # ranks over aggregated rows only: one small partition per visual
-    by_count = Window.partitionBy("visual").orderBy(F.desc("value"), F.asc_nulls_last("label"))
-    ranked = rows.withColumn("rank", F.when(F.col("visual") == "top_flagged_cities",
-                                            F.row_number().over(by_count)).cast("int"))
-    return ranked.where(F.col("rank").isNull() | (F.col("rank") <= k)).select("visual", "label", "rank", "value")
+    shown = (F.col("g") == 3) | ((F.col("g") == 1) & (F.col("n") > 0)) | ((F.col("g") == 2) & (F.col("flagged") > 0))
+    rows = agg.where(shown).select("g", "status", visual.alias("visual"), label.alias("label"), value.alias("value"))
+    # Cities share one group and every other row is a group of its own, so one plain limit on the rank
+    # serves all visuals; with it each task keeps only its own first k cities before they meet.
+    by_count = Window.partitionBy("g", "status").orderBy(F.desc("value"), F.asc_nulls_last("label"))
+    return (rows.withColumn("_n", F.row_number().over(by_count)).where(F.col("_n") <= k)
+            .select("visual", "label", F.when(F.col("g") == 2, F.col("_n")).cast("int").alias("rank"), "value"))
 
 
 def banking_dashboard(tx: DataFrame, customers: DataFrame, merchants: DataFrame,
@@ -149,12 +152,15 @@ def cross_filtered_dashboard(tx: DataFrame, merchants: DataFrame,
 
 
 def flagged_by_merchant_category(tx: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Per merchant category: transactions, flagged ones, and the flagged share."""
-    cats = merchants.select("merchant_id", "category")
-    joined = landed_transactions(tx).select("merchant_id", "status").join(cats, "merchant_id", "left")
-    return (joined.groupBy("category")
-            .agg(F.count("*").alias("transaction_count"),
-                 F.count_if(F.col("status") == "FLAGGED").alias("flagged_count"))
+    """Per merchant category: transactions, flagged ones, and the flagged share.
+
+    Transactions are counted per merchant before the join, so a hot merchant is one row in it.
+    """
+    per_merchant = (landed_transactions(tx).groupBy("merchant_id")
+                    .agg(F.count("*").alias("n"), F.count_if(F.col("status") == "FLAGGED").alias("flagged")))
+    return (per_merchant.join(merchants.select("merchant_id", "category"), "merchant_id", "left")
+            .groupBy("category")
+            .agg(F.sum("n").alias("transaction_count"), F.sum("flagged").alias("flagged_count"))
             .withColumn("flagged_share", F.col("flagged_count") / F.col("transaction_count")))
 
 

@@ -17,6 +17,7 @@ from ledgerflow.operators.conform import (conform_customers, conform_merchants,
                                           landed_transactions)
 from ledgerflow.operators.dashboards import (LANDED_ACCOUNTS_WHERE, LANDED_CUSTOMERS_WHERE,
                                              LANDED_MERCHANTS_WHERE, LANDED_TX_WHERE)
+from ledgerflow.session import materialize
 
 
 class EmptyInputError(ValueError):
@@ -95,7 +96,12 @@ def banking_dataset(tx: DataFrame, customers: DataFrame, merchants: DataFrame, a
 
     Accounts are reduced per customer before the join, so a customer with many
     accounts never multiplies a transaction.  All joins are left joins: the row
-    count equals the landed transactions.
+    count equals the landed transactions.  A transaction without a landed customer
+    has no accounts.
+
+    Customers with their account summary are written first: transactions then meet
+    them in a single join over plain scans, which adaptive execution can split when
+    one payer holds a large share of all rows.
     """
     off = resolve_offset(tx, customers, offset)
     t = landed_transactions(tx).select(
@@ -109,8 +115,8 @@ def banking_dataset(tx: DataFrame, customers: DataFrame, merchants: DataFrame, a
     m = conform_merchants(landed_rows(merchants)).select(
         F.col("merchant_id").cast("bigint").alias("_mkey"), "merchant_name", "category", "risk_level",
         F.col("city").alias("merchant_city"), F.col("created_at").alias("merchant_created_at"))
-    a = account_summary(accounts)
-    j = t.join(c, "_ckey", "left").join(a, "_ckey", "left").join(m, "_mkey", "left")
+    profiles = materialize(c.join(account_summary(accounts), "_ckey", "left"), "customer-profiles")
+    j = t.join(profiles, "_ckey", "left").join(m, "_mkey", "left")
     return j.select(
         "tx_id", "user_id", "merchant_id", "amount", "tx_time", "status", "city", "customer_id", "name",
         "age", "credit_limit", "risk_profile", "customer_created_at", "merchant_name", "category",
@@ -247,7 +253,7 @@ SELECT t.tx_id, CAST(t.user_id AS INTEGER) AS user_id, CAST(t.merchant_id AS INT
        CAST(coalesce(a.account_count, 0) AS BIGINT) AS account_count, a.total_balance
 FROM t CROSS JOIN o
 LEFT JOIN c ON c.customer_id = t.user_id + o.off
-LEFT JOIN a ON a.customer_id = t.user_id + o.off
+LEFT JOIN a ON a.customer_id = c.customer_id
 LEFT JOIN m ON m.merchant_id = t.merchant_id
 """
 

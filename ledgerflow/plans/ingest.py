@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import dataclasses
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerflow.functions import json_values as J
 from ledgerflow.functions.masking import mask_last4
 from ledgerflow.operators.conform import conform_transactions
-from ledgerflow.operators.feed_records import (feed_records, quarantine_rows, validate_records,
+from ledgerflow.operators.feed_records import (UNPARSEABLE, feed_records, quarantine_rows, validate_records,
                                                validated_feed)
 from ledgerflow.operators.governance import tag_pii
 from ledgerflow.operators.keys import ARRIVAL_ORDER, assign_consecutive_keys, current_max
@@ -64,24 +64,23 @@ def stored_cursor(lake: Lake, table: str):
 
 
 def load_rows(lake: Lake, rows: DataFrame, table: str, cursor_lo, cursor_hi, source: str) -> LoadResult:
-    """Validate, write one batch and its quarantine, then record the load."""
-    validated = validate_source_rows(rows, table, _pre_mask(table)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = validated.agg(F.count("*").alias("n"), F.count_if("accepted").alias("ok")).first()
-        if counts["n"] == 0:
-            # nothing new: write nothing and keep the cursor
-            return LoadResult(table, None, cursor_lo, cursor_lo, 0, 0, 0)
-        batch_id = lake.next_batch_id(table)
-        columns = [n for n, _ in ANALYTICAL_COLUMNS[table]]
-        accepted = _tagged(validated.where("accepted").select(*columns), table)
-        lake.write_batch(accepted, table, batch_id)
-        lake.write_quarantine(validated.where(~F.col("accepted")).select("source", "reasons"), table, batch_id)
-        lake.record_load(source, table, batch_id, cursor_lo, cursor_hi,
-                         counts["n"], counts["ok"], counts["n"] - counts["ok"])
-        return LoadResult(table, batch_id, cursor_lo, cursor_hi, counts["n"], counts["ok"],
-                          counts["n"] - counts["ok"])
-    finally:
-        validated.unpersist()
+    """Validate, write one batch and its quarantine, then record the load.
+
+    Nothing is cached: rows are counted while the accepted ones are written, and the
+    source is read again for the rejected ones only when there are any.
+    """
+    validated = validate_source_rows(rows, table, _pre_mask(table))
+    batch_id = lake.next_batch_id(table)
+    columns = [n for n, _ in ANALYTICAL_COLUMNS[table]]
+    seen = Observation()
+    counted = validated.select(*columns, "accepted").observe(
+        seen, F.count(F.lit(1)).alias("n"), F.count_if("accepted").alias("ok"))
+    lake.write_batch(_tagged(counted.where("accepted").select(*columns), table), table, batch_id)
+    n, ok = seen.get["n"], seen.get["ok"]
+    rejected = validated.where(~F.col("accepted")) if ok < n else validated.where(F.lit(False))
+    lake.write_quarantine(rejected.select("source", "reasons"), table, batch_id)
+    lake.record_load(source, table, batch_id, cursor_lo, cursor_hi, n, ok, n - ok)
+    return LoadResult(table, batch_id, cursor_lo, cursor_hi, n, ok, n - ok)
 
 
 def sync_table(lake: Lake, source_rows: DataFrame, table: str, cursor="stored",
@@ -100,6 +99,8 @@ def sync_table(lake: Lake, source_rows: DataFrame, table: str, cursor="stored",
         if refused is not None:
             loaded = loaded.unionByName(refused.select("source.account_id"))
         rows, hi = extract_accounts_above(source_rows, lo, overlap_ms, loaded)
+        if rows.isEmpty():
+            return LoadResult(table, None, lo, lo, 0, 0, 0)
     else:
         rows, hi = extract_above(source_rows, ANALYTICAL_KEYS[table], lo)
         if hi == lo:
@@ -176,7 +177,7 @@ FEED_SOURCE_FIELDS = {
 }
 
 
-def _source_value(name: str, kind: str, rec):
+def _source_value(name: str, kind: str, rec, required: bool):
     f = J.field(rec, name)
     if kind == "bigint":
         value = J.bigint_value(f)
@@ -188,47 +189,96 @@ def _source_value(name: str, kind: str, rec):
     elif kind == "time":
         value = J.time_value(f)
     else:
-        value = J.as_text(f)
-    reason = F.when(J.is_missing(f), F.lit(None).cast("string"))
+        value = F.when(J.is_string(f), J.as_text(f)) if required else J.as_text(f)
+    reason = F.when(J.is_missing(f), F.lit(f"missing:{name}" if required else None).cast("string"))
+    reason = reason.when(value.isNull(), F.lit(f"type:{name}"))
     if kind.startswith("text:"):
         reason = reason.when(F.length(value) > int(kind.split(":")[1]), F.lit(f"length:{name}"))
-    else:
-        reason = reason.when(value.isNull(), F.lit(f"type:{name}"))
     return F.when(~J.is_missing(f), value), reason
 
 
 def feed_source_rows(feed_lines: DataFrame, feed: str) -> DataFrame:
-    """Feed records as operational rows: absent or null fields become null; bad values refuse the record."""
-    recs = feed_records(feed_lines, feed).where(F.col("item") >= 1)
+    """Feed records as operational rows, each with every reason to refuse it.
+
+    Transactions may lack fields, which become null; the master feeds (customers,
+    merchants, accounts) must carry all of theirs.  A payload without records is one
+    refused row, item 0.
+    """
     values, reasons = [], []
     for name, kind in FEED_SOURCE_FIELDS[feed]:
-        v, r = _source_value(name, kind, F.col("rec"))
+        v, r = _source_value(name, kind, F.col("rec"), required=feed != "transactions")
         values.append(v.alias(name))
         reasons.append(r)
-    out = recs.select("line_id", "batch_id", "item", "received_at", *values,
-                      F.array_compact(F.array(*reasons)).alias("reasons"))
-    return out.withColumn("accepted", F.size("reasons") == 0)
+    problems = F.when(F.col("item") == 0, F.array(F.lit(UNPARSEABLE))).otherwise(F.array_compact(F.array(*reasons)))
+    return (feed_records(feed_lines, feed)
+            .select("line_id", "batch_id", "item", "received_at", *values, "payload", problems.alias("reasons"))
+            .withColumn("accepted", F.size("reasons") == 0))
+
+
+INSERTED_SCHEMA = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("item", T.IntegerType()),
+                                T.StructField("key", T.StringType())])
+REFUSED_SCHEMA = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("item", T.IntegerType()),
+                               T.StructField("payload", T.StringType()),
+                               T.StructField("reasons", T.StringType())])
+
+
+def refuse_taken_ids(records: DataFrame, existing: DataFrame, key: str) -> DataFrame:
+    """Refuse records whose own key is in ``existing`` or in an earlier acceptable record.
+
+    The first record of each key is found by a hash aggregate, so a key that the
+    producer repeats many times is one row for each task.
+    """
+    arrival = F.struct(*ARRIVAL_ORDER)
+    taken = existing.select(key).distinct().withColumn("_taken", F.lit(True))
+    first = (records.where("accepted").groupBy(key).agg(F.min(arrival).alias("_first"))
+             .join(taken, key, "left"))
+    problem = (F.when(~F.col("accepted"), F.lit(None).cast("string"))
+               .when(F.col("_taken"), F.lit(f"exists:{key}"))
+               .when(arrival != F.col("_first"), F.lit(f"repeated:{key}")))
+    return (records.join(first, key, "left")
+            .withColumn("reasons", F.concat("reasons", F.array_compact(F.array(problem))))
+            .withColumn("accepted", F.size("reasons") == 0).drop("_first", "_taken"))
 
 
 def feed_to_source(feed_lines: DataFrame, source_table: DataFrame, store, feed: str = "transactions",
                    table: str | None = None) -> DataFrame:
-    """Insert accepted feed records into an operational table with consecutive identity keys.
-
-    Keys continue after the table's current maximum in arrival order; the
-    append skips keys already present, so a replay inserts nothing twice.
-    Returns the inserted records with their line and item.
+    """Insert accepted feed records into an operational table, once each; keep the refused ones.
+
+    Keys continue after the table's current maximum in arrival order; accounts bring
+    their own.  The store remembers the key given to every (line, item) in
+    ``<table>_feed_inserted`` before the rows themselves are appended.  A rerun gives
+    known records no new key: it only appends rows that an interrupted run left out.
+    Refused records go to ``<table>_feed_refused`` with their line and reasons (joined by
+    commas).  Returns the records that are new in this run.
     """
-    # The parsed batch is written once: ranking samples and scans it several times.
-    accepted = materialize(feed_source_rows(feed_lines, feed).where("accepted"), f"feed-{feed}-records")
+    table = table or feed
+    inserted, refused = f"{table}_feed_inserted", f"{table}_feed_refused"
+    store.create(inserted, INSERTED_SCHEMA)
+    store.create(refused, REFUSED_SCHEMA)
     key = FEED_KEYS.get(feed)
+    # The parsed batch is written once: ranking samples and scans it several times.
+    records = materialize(feed_source_rows(feed_lines, feed), f"feed-{feed}-records")
+    known = store.read(inserted)
+    seen = records.join(known, ["line_id", "item"])
+    records = records.join(known, ["line_id", "item"], "left_anti")
+    if key is None:
+        records = materialize(refuse_taken_ids(records, source_table.select("account_id").unionByName(
+            known.select(F.col("key").alias("account_id"))), "account_id"), f"feed-{feed}-checked")
+    store.append(records.where("not accepted").withColumn("reasons", F.array_join("reasons", ",")),
+                 refused, ["line_id", "item"])
+    new = records.where("accepted")
     if key is not None:
-        accepted = assign_consecutive_keys(accepted, current_max(source_table, key), out=key, order=ARRIVAL_ORDER)
-        # Fix the keyed batch once: the append and the caller read the same rows.
-        accepted = materialize(accepted, f"feed-{feed}-keyed")
-    if store is not None and table is not None:
-        store.append(accepted.drop("line_id", "batch_id", "item", "received_at", "reasons", "accepted"),
-                     table, key or "account_id")
-    return accepted
+        last = max(current_max(source_table, key),
+                   known.agg(F.max(F.col("key").cast("bigint"))).first()[0] or 0)
+        new = assign_consecutive_keys(new, last, out=key, order=ARRIVAL_ORDER)
+        seen = seen.withColumn(key, F.col("key").cast("bigint"))
+    own_key = key or "account_id"
+    # Fix the keyed batch once: the appends and the caller read the same rows.
+    new = materialize(new, f"feed-{feed}-keyed")
+    rows = seen.select(new.columns).unionByName(new)
+    store.append(new.withColumn("key", F.col(own_key).cast("string")), inserted, ["line_id", "item"])
+    store.append(rows, table, own_key)
+    return new
 
 
 def validate_and_quarantine(lake: Lake, feed_lines: DataFrame, feed: str = "transactions",

@@ -393,11 +393,13 @@ def classification_report(spark, tables_dir):
 
 
 def model_roundtrip(spark, tables_dir):
-    fitted, info = _model(spark, tables_dir)
+    """Predictions of a freshly fitted model beside those of its saved and loaded copy."""
+    t = _t(spark, tables_dir)
+    fitted, info, feats = model.train_fraud_model(t.transactions, t.customers)
     path = run_dir(spark, "model-copy")
     model.save_model(fitted, path, info)
     loaded, _ = model.load_model(spark, path)
-    rows = _test_rows(spark, tables_dir, info["offset"])
+    rows = feats.where("is_test")
     before = model.score(fitted, rows).select("tx_id", F.col("prediction").alias("prediction_before"),
                                               F.col("fraud_probability").alias("probability_before"))
     after = model.score(loaded, rows).select("tx_id", F.col("prediction").alias("prediction_after"),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import json_values as J
 from ledgerflow.operators.conform import fraud_label_col
 from ledgerflow.operators.joins import EmptyInputError, offset_key_join, resolve_offset
+from ledgerflow.session import materialize, path_exists
 
 FEATURES = ["amount", "age", "credit_limit", "tx_hour"]
 LABEL = "is_fraud"
@@ -31,6 +32,7 @@ TEST_PERCENT = 20
 # nodes x bins, so bins stay at 64 quantile cuts per feature; the node-id cache
 # saves walking every tree from its root on each pass (it is checkpointed to
 # the session's checkpoint folder).
+ROWS_PER_TASK = 1_000_000
 FOREST = {"numTrees": 100, "maxDepth": 12, "seed": 42, "maxBins": 64, "cacheNodeIds": True}
 
 
@@ -72,8 +74,9 @@ def fit_forest(train: DataFrame) -> PipelineModel:
 
     The forest makes one pass over its input per tree level and node group, each
     pass one task per input partition.  Training rows are spread by a hash of
-    their values over the cluster's cores first, so a small or single-file input
-    does not train every tree in one task; the layout depends only on the rows.
+    their values first, over the cluster's cores or more when there are more than
+    ``ROWS_PER_TASK`` rows for each, so neither a single-file input nor a very large
+    one overloads a task.
     """
     complete = train.dropna(subset=FEATURES + [LABEL])
     classes = complete.agg(F.count("*").alias("n"), F.count_distinct(LABEL).alias("k")).first()
@@ -81,7 +84,8 @@ def fit_forest(train: DataFrame) -> PipelineModel:
         raise EmptyInputError("no training rows")
     if classes["k"] < 2:
         raise EmptyInputError("training rows hold a single class")
-    spread = complete.repartition(train.sparkSession.sparkContext.defaultParallelism, *complete.columns)
+    tasks = max(train.sparkSession.sparkContext.defaultParallelism, -(-classes["n"] // ROWS_PER_TASK))
+    spread = complete.repartition(tasks, *complete.columns)
     return forest_pipeline().fit(spread)
 
 
@@ -190,19 +194,23 @@ def save_model(model: PipelineModel, path: str, info: dict) -> None:
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, dict]:
-    """Load a saved model; a path holding no model is an error."""
-    try:
-        model = PipelineModel.load(f"{path}/pipeline")
-        info = json.loads(spark.read.text(f"{path}/info").first()[0])
-    except Exception as exc:
-        raise FileNotFoundError(f"no fraud model saved at {path}") from exc
-    return model, info
+    """Load a saved model; a path holding no model is an error.
+
+    The info is written last, so a path without it holds no finished model.  Errors
+    while reading a model that is there are passed on as they are.
+    """
+    if not path_exists(spark, f"{path}/info/_SUCCESS"):
+        raise FileNotFoundError(f"no fraud model saved at {path}")
+    return PipelineModel.load(f"{path}/pipeline"), json.loads(spark.read.text(f"{path}/info").first()[0])
 
 
 def train_fraud_model(tx: DataFrame, customers: DataFrame, offset: int | str = "auto"):
-    """Fit on the training split; returns (model, info, features with ``is_test``)."""
+    """Fit on the training split; returns (model, info, features with ``is_test``).
+
+    The features are written once: the class check, the fit and the scoring all read them.
+    """
     off = resolve_offset(tx, customers, offset)
-    feats = training_features(tx, customers, off).withColumn("is_test", is_test_row())
+    feats = materialize(training_features(tx, customers, off).withColumn("is_test", is_test_row()), "features")
     model = fit_forest(feats.where(~F.col("is_test")))
     return model, {"offset": off, "features": FEATURES, **FOREST}, feats
 

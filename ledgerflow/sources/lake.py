@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.schemas import ANALYTICAL_COLUMNS, analytical_schema
+from ledgerflow.session import path_exists
 
 BATCH_COL = "_batch_id"
 
@@ -45,10 +46,7 @@ class Lake:
         return f"{self.root}/_loads"
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
+        return path_exists(self.spark, path)
 
     # loads table
     def loads(self) -> DataFrame:
