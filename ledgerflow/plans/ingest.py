@@ -281,6 +281,24 @@ def feed_to_source(feed_lines: DataFrame, source_table: DataFrame, store, feed:
     return new
 
 
+MASTER_FEEDS = ("customers", "merchants", "accounts")
+
+
+def load_master_feeds(feed_lines: DataFrame, tables: dict[str, DataFrame], store) -> DataFrame:
+    """Insert customer, merchant and account records into their operational tables, as one result.
+
+    Columns that a record's table lacks are null.
+    """
+    out = None
+    for feed in MASTER_FEEDS:
+        store.create(feed, tables[feed].schema)
+        rows = feed_to_source(feed_lines, tables[feed], store, feed).drop("batch_id", "received_at", "payload",
+                                                                          "reasons", "accepted")
+        rows = rows.withColumn("feed", F.lit(feed))
+        out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
+    return out
+
+
 def validate_and_quarantine(lake: Lake, feed_lines: DataFrame, feed: str = "transactions",
                             batch_id: int = 1) -> DataFrame:
     """Every record of a feed with its verdict and reasons; rejects go to the quarantine table."""

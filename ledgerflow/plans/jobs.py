@@ -12,9 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import audit, conform, dashboards, governance, joins, keys, synth
+from ledgerflow.operators import audit, codes, conform, dashboards, governance, joins, keys, spikes, synth
 from ledgerflow.operators.feed_records import validated_feed
-from ledgerflow.plans import ingest, model
+from ledgerflow.plans import credit, ingest, model, releases
 from ledgerflow.schemas import SOURCE_TRANSACTIONS
 from ledgerflow.session import run_dir, shared_dir
 from ledgerflow.sources import feed as feed_io
@@ -343,7 +343,53 @@ def feed_to_source(spark, tables_dir):
                       "location")
 
 
-# Fraud model
+def load_master_feeds(spark, tables_dir):
+    """New customers, merchants and accounts of the feed, inserted into their operational tables."""
+    t = _t(spark, tables_dir)
+    out = ingest.load_master_feeds(
+        t.feed_lines, {"customers": t.customers, "merchants": t.merchants, "accounts": t.accounts},
+        ParquetStore(spark, run_dir(spark, "operational")))
+    return out.select("feed", "line_id", "item", "customer_id", "name", "age", "credit_limit", "risk_profile",
+                      "merchant_id", "merchant_name", "category", "risk_level", "city", "created_at", "account_id",
+                      "account_type", "balance", "currency", "status", "opened_at")
+
+
+def refresh_lakehouse(spark, tables_dir):
+    """A first load of all four tables, released together; one row of counts per table."""
+    t = _t(spark, tables_dir)
+    results = releases.refresh_lakehouse(
+        Lake(spark, run_dir(spark, "lakehouse")),
+        {"transactions": t.transactions, "customers": t.customers, "merchants": t.merchants, "accounts": t.accounts})
+    return spark.createDataFrame(
+        [(r.table, r.rows_read, r.rows_written, r.rows_rejected, None if r.cursor_hi is None else str(r.cursor_hi))
+         for r in results],
+        "table_name string, rows_read bigint, rows_written bigint, rows_rejected bigint, cursor_hi string")
+
+
+def publish_branch(spark, tables_dir, branch: str = "freeze_review"):
+    t = _t(spark, tables_dir)
+    return releases.publish_branch(Lake(spark, run_dir(spark, "published")), t.accounts, t.branch_edits, branch)
+
+
+def nonstandard_codes(spark, tables_dir):
+    return codes.nonstandard_codes({name: read_table(spark, tables_dir, name) for name in codes.STANDARD_VALUES})
+
+
+def fraud_spikes(spark, tables_dir, min_count: int = 10, factor: float = 2):
+    return spikes.fraud_spikes(_t(spark, tables_dir).transactions, min_count, factor)
+
+
+# Fraud and credit models
+
+def credit_scoring(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return credit.credit_scoring(t.customers, t.accounts, run_dir(spark, "credit-model"))
+
+
+def tune_fraud_model(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return model.tune_fraud_model(t.transactions, t.customers, run_dir(spark, "tuned-model"))
+
 
 def _model_path(spark, tables_dir) -> str:
     fp = model.fingerprint(spark, [f"{tables_dir}/bank_transactions.parquet",

@@ -53,23 +53,28 @@ def is_test_row(tx_id: Column | str = "tx_id", seed: int = SPLIT_SEED, percent:
 
     Depends only on the key and the seed, never on order or partitioning.
     """
-    k = F.col(tx_id) if isinstance(tx_id, str) else tx_id
+    return split_slot(tx_id, seed) < percent
+
+
+def split_slot(key: Column | str, seed: int = SPLIT_SEED) -> Column:
+    """A number from 0 to 99 that depends only on the key and the seed."""
+    k = F.col(key) if isinstance(key, str) else key
     digest = F.md5(F.concat(F.lit(f"{seed}:"), k.cast("string")))
-    head = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-    return F.pmod(head, F.lit(100)) < percent
+    return F.pmod(F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint"), F.lit(100))
 
 
 def train_test_split(tx: DataFrame) -> DataFrame:
     return tx.select("tx_id", is_test_row().alias("is_test"))
 
 
-def forest_pipeline() -> Pipeline:
+def forest_pipeline(**settings) -> Pipeline:
+    """Features and forest; ``settings`` replace single values of ``FOREST``."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error")
-    forest = RandomForestClassifier(labelCol=LABEL, featuresCol="features", **FOREST)
+    forest = RandomForestClassifier(labelCol=LABEL, featuresCol="features", **(FOREST | settings))
     return Pipeline(stages=[assembler, forest])
 
 
-def fit_forest(train: DataFrame) -> PipelineModel:
+def fit_forest(train: DataFrame, **settings) -> PipelineModel:
     """Fit on rows with every feature present; refuses empty or one-class data.
 
     The forest makes one pass over its input per tree level and node group, each
@@ -86,7 +91,7 @@ def fit_forest(train: DataFrame) -> PipelineModel:
         raise EmptyInputError("training rows hold a single class")
     tasks = max(train.sparkSession.sparkContext.defaultParallelism, -(-classes["n"] // ROWS_PER_TASK))
     spread = complete.repartition(tasks, *complete.columns)
-    return forest_pipeline().fit(spread)
+    return forest_pipeline(**settings).fit(spread)
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -215,6 +220,46 @@ def train_fraud_model(tx: DataFrame, customers: DataFrame, offset: int | str = "
     return model, {"offset": off, "features": FEATURES, **FOREST}, feats
 
 
+RUNS_SCHEMA = ("num_trees int, max_depth int, accuracy double, precision double, recall double, f1 double, "
+               "chosen boolean, test_accuracy double")
+
+
+def measures(model: PipelineModel, rows: DataFrame) -> dict[str, float]:
+    """Accuracy, and precision, recall and F1 of class 1, over the rows that can be scored."""
+    scored = score(model, rows).where(F.col("prediction").isNotNull())
+    report = {r["class"]: r for r in classification_report(scored, LABEL, "prediction").collect()}
+    return {"accuracy": report["accuracy"]["f1"], "precision": report["1"]["precision"],
+            "recall": report["1"]["recall"], "f1": report["1"]["f1"]}
+
+
+def tune_fraud_model(tx: DataFrame, customers: DataFrame, path: str,
+                     trees: tuple[int, ...] = (20, 100), depths: tuple[int, ...] = (5, 12)) -> DataFrame:
+    """Compare forest settings on validation rows, save the best model, and return the table of runs.
+
+    Slots 0 to 19 are test rows, 20 to 39 validation, the rest fitting.  The greatest F1
+    wins, ties go to fewer trees, then to less depth.  The winner is fitted again on fitting
+    and validation rows; only then are the test rows used, for its ``test_accuracy``.
+    """
+    spark = tx.sparkSession
+    offset = resolve_offset(tx, customers)
+    feats = materialize(training_features(tx, customers, offset).withColumn("slot", split_slot("tx_id")), "features")
+    slot = F.col("slot")
+    runs = []
+    for n in trees:
+        for depth in depths:
+            fitted = fit_forest(feats.where(slot >= 40), numTrees=n, maxDepth=depth)
+            runs.append({"num_trees": n, "max_depth": depth, **measures(fitted, feats.where(slot.between(20, 39)))})
+    best = min(runs, key=lambda r: (-r["f1"], r["num_trees"], r["max_depth"]))
+    settings = {"numTrees": best["num_trees"], "maxDepth": best["max_depth"]}
+    final = fit_forest(feats.where(slot >= 20), **settings)
+    save_model(final, path, {"offset": offset, "features": FEATURES, **FOREST, **settings})
+    test_accuracy = measures(final, feats.where(slot < 20))["accuracy"]
+    rows = [(r["num_trees"], r["max_depth"], r["accuracy"], r["precision"], r["recall"], r["f1"], r is best,
+             test_accuracy if r is best else None) for r in runs]
+    spark.createDataFrame(rows, RUNS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/runs")
+    return spark.read.parquet(f"{path}/runs")
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of input files (names, sizes, times), so a stored model is reused only for the same data."""
     jvm = spark.sparkContext._jvm
