@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import dataclasses
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,21 +66,19 @@ def stored_cursor(lake: Lake, table: str):
 def load_rows(lake: Lake, rows: DataFrame, table: str, cursor_lo, cursor_hi, source: str) -> LoadResult:
     """Validate, write one batch and its quarantine, then record the load.
 
-    Nothing is cached: rows are counted while the accepted ones are written, and the
-    source is read again for the rejected ones only when there are any.
+    Nothing is cached: the source is read once for the accepted and once for the
+    rejected rows, and both are counted from the files just written.
     """
     validated = validate_source_rows(rows, table, _pre_mask(table))
     batch_id = lake.next_batch_id(table)
     columns = [n for n, _ in ANALYTICAL_COLUMNS[table]]
-    seen = Observation()
-    counted = validated.select(*columns, "accepted").observe(
-        seen, F.count(F.lit(1)).alias("n"), F.count_if("accepted").alias("ok"))
-    lake.write_batch(_tagged(counted.where("accepted").select(*columns), table), table, batch_id)
-    n, ok = seen.get["n"], seen.get["ok"]
-    rejected = validated.where(~F.col("accepted")) if ok < n else validated.where(F.lit(False))
-    lake.write_quarantine(rejected.select("source", "reasons"), table, batch_id)
-    lake.record_load(source, table, batch_id, cursor_lo, cursor_hi, n, ok, n - ok)
-    return LoadResult(table, batch_id, cursor_lo, cursor_hi, n, ok, n - ok)
+    lake.write_batch(_tagged(validated.where("accepted").select(*columns), table), table, batch_id)
+    lake.write_quarantine(validated.where(~F.col("accepted")).select("source", "reasons"), table, batch_id)
+    this_batch = F.col(BATCH_COL) == batch_id
+    written = lake.scan_all_batches(table).where(this_batch).count()
+    rejected = lake.quarantined(table).where(this_batch).count()
+    lake.record_load(source, table, batch_id, cursor_lo, cursor_hi, written + rejected, written, rejected)
+    return LoadResult(table, batch_id, cursor_lo, cursor_hi, written + rejected, written, rejected)
 
 
 def sync_table(lake: Lake, source_rows: DataFrame, table: str, cursor="stored",
