@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import (bpe, chat, decontaminate, main_text, minhash, outliers, personal_data, pitman_yor,
+from ledgerflow.llm import (bpe, decontaminate, main_text, minhash, outliers, personal_data, pitman_yor,
                             secrets)
 from ledgerflow.sources.tables import read_table
 
@@ -55,11 +55,6 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pitman_yor.score_documents(read_table(spark, tables_dir, "documents"), held_out)
 
 
-def chat_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every conversation as one training text, read back and digested."""
-    return chat.conversation_digests(read_table(spark, tables_dir, "conversations"))
-
-
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of every document and whether it is kept."""
     return outliers.quality_verdicts(read_table(spark, tables_dir, "documents"))
