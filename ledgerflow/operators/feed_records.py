@@ -3,9 +3,8 @@
 A landed line holds one JSON object, an array of objects, or anything at all.
 Records are numbered per line: an object is item 1, array elements items 1, 2,
 ...; any other payload is one record, item 0, that can only be rejected.
-Redelivered copies of a line (same ``line_id``) are dropped first: a hash
-aggregate on ``line_id`` with map-side partial dedupe, so copies never cross the
-network twice.
+Redelivered copies of a line are dropped first, by a hash aggregate over its columns
+that begins before the shuffle, so copies never cross the network twice.
 """
 
 from __future__ import annotations
@@ -27,8 +26,8 @@ PII_FEED_FIELDS = {"customers": {"name"}}
 
 
 def dedupe_lines(feed_lines: DataFrame) -> DataFrame:
-    """One row per ``line_id``; copies are identical, so any copy serves."""
-    return feed_lines.dropDuplicates(["line_id"])
+    """One row per ``line_id``; copies are equal in every column, so distinct rows need no sort."""
+    return feed_lines.distinct()
 
 
 def explode_records(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import audit, codes, conform, dashboards, governance, joins, keys, spikes, synth
 from ledgerflow.operators.feed_records import validated_feed
-from ledgerflow.plans import credit, ingest, model, releases
+from ledgerflow.plans import compaction, credit, ingest, model, releases
 from ledgerflow.schemas import SOURCE_TRANSACTIONS
 from ledgerflow.session import run_dir, shared_dir
 from ledgerflow.sources import feed as feed_io
@@ -366,6 +366,12 @@ def refresh_lakehouse(spark, tables_dir):
         "table_name string, rows_read bigint, rows_written bigint, rows_rejected bigint, cursor_hi string")
 
 
+def compact_landed_transactions(spark, tables_dir, target_mb: int = 128):
+    lake = Lake(spark, run_dir(spark, "hourly-loads"))
+    compaction.land_by_hour(lake, _t(spark, tables_dir).feed_lines, "landed_transactions")
+    return compaction.compact_landed(lake, "landed_transactions", target_mb)
+
+
 def publish_branch(spark, tables_dir, branch: str = "freeze_review"):
     t = _t(spark, tables_dir)
     return releases.publish_branch(Lake(spark, run_dir(spark, "published")), t.accounts, t.branch_edits, branch)

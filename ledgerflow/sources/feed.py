@@ -73,6 +73,3 @@ def write_json_record_arrays(records: DataFrame, path: str, group_size: int = 10
                .agg(F.array_sort(F.collect_list(F.struct(F.col("_rank"), F.col("record")))).alias("items")))
     text = F.concat(F.lit("["), F.array_join(F.transform("items", lambda x: x["record"]), ","), F.lit("]"))
     grouped.select(text.alias("value")).write.mode("overwrite").text(path)
-
-
-JSON_RECORDS_READ_FIELDS = [n for n, _ in TRANSACTION_READ_FIELDS]

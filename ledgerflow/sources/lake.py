@@ -73,6 +73,13 @@ class Lake:
                int(rows_read), int(rows_written), int(rows_rejected))
         self.spark.createDataFrame([row], LOADS_SCHEMA).coalesce(1).write.mode("append").parquet(self.loads_path)
 
+    def record_loads(self, loads: DataFrame, source: str, target: str) -> None:
+        """Append many load rows at once; columns of the loads table that ``loads`` lacks are null."""
+        given = loads.withColumns({"source": F.lit(source), "target": F.lit(target)})
+        rows = given.select(*[(F.col(f.name) if f.name in given.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                              for f in LOADS_SCHEMA])
+        rows.coalesce(1).write.mode("append").parquet(self.loads_path)
+
     # data
     def write_batch(self, df: DataFrame, table: str, batch_id: int | None = None) -> None:
         """Write rows as their batch partition(s), replacing only those partitions.

@@ -197,10 +197,12 @@ def stream_fanout(spark: SparkSession, feed_folder: str, lake_root: str, store,
     Keys are ``key_base`` plus the record's rank among all accepted records in
     arrival order: the rank offset of a micro-batch is the sum of rows written
     by earlier recorded batches, so a replay reproduces the same keys and the
-    store's key check skips them.
+    store's key check skips them.  An amount too large for the operational column is
+    null there; the record is listed in quarantine with its amount.
     """
     lake = Lake(spark, lake_root)
     target = "fanout_transactions"
+    operational_amount = F.col("amount").try_cast("decimal(10,2)")
     lines = file_stream(spark, feed_folder, FEED_SCHEMA, glob).where(F.col("feed") == "transactions")
 
     def fan_out(batch: DataFrame, epoch_id: int) -> None:
@@ -215,9 +217,11 @@ def stream_fanout(spark: SparkSession, feed_folder: str, lake_root: str, store,
             written = rows.count()
             store.append(rows.select("tx_id", F.col("user_id").cast("bigint").alias("user_id"),
                                      F.col("merchant_id").cast("bigint").alias("merchant_id"),
-                                     F.col("amount").try_cast("decimal(10,2)").alias("amount"), "tx_time", "status",
+                                     operational_amount.alias("amount"), "tx_time", "status",
                                      F.col("city").alias("location")), store_table, "tx_id")
             lake.write_batch(rows, target, batch_id)
+            lake.write_quarantine(rows.where(F.col("amount").isNotNull() & operational_amount.isNull())
+                                  .withColumn("reasons", F.array(F.lit("range:amount"))), target, batch_id)
             if not _already_recorded(lake, target, batch_id):
                 lake.record_load("feed_lines", target, batch_id, None, None, written, written, 0)
         finally:
