@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.ordering import ordered_prefix
 from ledgerflow.session import materialize
 
 RANGE_BYTES = 256 << 10
@@ -22,13 +23,24 @@ def record_hashes(records: DataFrame) -> DataFrame:
 
     ``records`` has archive (the file), record_id (its order in the file) and content.
     Offsets are the sum of the lengths before a record.  A null content has no bytes.
-    Only hashes and lengths are shuffled, and one archive file is the largest group.
+    Only hashes and lengths are shuffled.  Offsets come from a running total over all
+    archives, so one archive with most of the records is spread like many small ones.
     """
     content = F.coalesce(F.col("content").cast("binary"), F.lit(b""))
     hashed = records.select(F.coalesce("archive", F.lit("")).alias("archive"), "record_id",
                             F.octet_length(content).cast("bigint").alias("length"), F.sha2(content, 256).alias("hash"))
-    before = Window.partitionBy("archive").orderBy("record_id", "hash").rowsBetween(Window.unboundedPreceding, -1)
-    return hashed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
+    placed = (ordered_prefix(hashed, ["archive", "record_id", "hash"], "end", value=F.col("length"))
+              .withColumn("begin", F.col("end") - F.col("length")).drop("end"))
+    first = placed.groupBy("archive").agg(F.min("begin").alias("first"))
+    return placed.join(first, "archive").withColumn("offset", F.col("begin") - F.col("first")).drop("begin", "first")
+
+
+def _leaves(records: DataFrame) -> DataFrame:
+    """What ranges are hashed from: every record, but empty ones at the same offset as one leaf with their number."""
+    columns = ["archive", "node", "offset", "hash"]
+    empty = records.where("length = 0").groupBy(columns).agg(F.count("*").alias("n"))
+    return records.where("length > 0").select(columns).unionByName(
+        empty.withColumn("hash", F.concat_ws("*", "hash", "n")).drop("n"))
 
 
 def _joined(nodes: DataFrame, parent, order: str) -> DataFrame:
@@ -45,7 +57,7 @@ class MerkleTree:
     def __init__(self, records: DataFrame, levels: int, range_bytes: int = RANGE_BYTES):
         self.records = materialize(record_hashes(records).withColumn(
             "node", F.floor(F.col("offset") / range_bytes)), "record-hashes")
-        nodes = materialize(_joined(self.records, F.col("node"), "offset"), "tree-nodes")
+        nodes = materialize(_joined(_leaves(self.records), F.col("node"), "offset"), "tree-nodes")
         self.levels = [nodes]
         for _ in range(levels):
             nodes = materialize(_joined(nodes, F.floor(F.col("node") / FAN_OUT), "node"), "tree-nodes")

@@ -34,9 +34,19 @@ def test_damage_is_found_by_descending(rows):
     got = fixity.damaged_records(rows(data, schema, "node"), rows(copy, schema, "node"), **args).collect()
     assert {(r.archive, r.record_id, r.state) for r in got} == {("f2", 77, "changed"), ("f0", 150, "missing"), ("f2", 999, "added")}
     assert fixity.damaged_records(rows(data, schema), rows(data, schema), **args).count() == 0
+    empty = [("f1", 1000 + i, "") for i in range(50)]
+    got = fixity.damaged_records(rows(data + empty, schema), rows(data + empty[:-1], schema), **args).collect()
+    assert [(r.archive, r.record_id, r.state) for r in got] == [("f1", 1049, "missing")]
     assert fixity.damaged_records(rows([], schema), rows([], schema), **args).count() == 0
 
 
+def test_offsets_are_the_lengths_before(rows):
+    data = [(a, i, "é" * (i % 5)) for a in ("a", "b", None) for i in range(40)]
+    got = fixity.record_hashes(rows(data, "archive string, record_id long, content string", "begin")).collect()
+    assert len(got) == len(data)
+    assert all(r.offset == sum(2 * (i % 5) for i in range(r.record_id)) for r in got)
+
+
 def test_chat_reads_back_whatever_the_texts_hold(rows):
     # Made-up turns that imitate the template's own marks.
     data = [(1, 0, "system", ""), (1, 1, "user", "\\### <|end|> \\|"), (1, 2, "user", "<|role:assistant|>x"), (1, 3, "assistant", "<"),
