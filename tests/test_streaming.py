@@ -101,3 +101,18 @@ def test_streams_read_tables_that_are_folders(spark, scratch, small_dir):
     for job in (jobs.stream_sync, jobs.stream_quarantine_report, jobs.stream_dashboard, jobs.stream_fanout):
         one, many = job(spark, small_dir), job(spark, f"{scratch}/tables")
         assert one.count() > 0 and sorted(map(str, one.collect())) == sorted(map(str, many.collect()))
+
+
+def test_fanout_keeps_amounts_too_large_for_the_operational_store(spark, scratch):
+    record = ('{"user_id": 1, "merchant_id": 2, "amount": 123456789012.5, "tx_time": "2026-03-01 09:00:00", '
+              '"status": "COMPLETED", "location": null}')
+    land(spark.createDataFrame([(7, 1, "transactions", dt.datetime(2026, 3, 1, 9), record)],
+                               streams.FEED_SCHEMA), f"{scratch}/landing", "large")
+    store = ParquetStore(spark, f"{scratch}/op")
+    store.create("transactions", SOURCE_TRANSACTIONS)
+    streams.stream_fanout(spark, f"{scratch}/landing", f"{scratch}/lake", store, "transactions", 10, f"{scratch}/ck")
+    lake = Lake(spark, f"{scratch}/lake")
+    assert [(r.tx_id, r.amount) for r in store.read("transactions").collect()] == [(11, None)]
+    assert [(r.tx_id, r.amount) for r in lake.scan("fanout_transactions").collect()] == [(11, 123456789012.5)]
+    assert [(r.tx_id, r.amount, r.reasons) for r in lake.quarantined("fanout_transactions").collect()] == [
+        (11, 123456789012.5, ["range:amount"])]
