@@ -28,8 +28,8 @@ _PLAIN = bytes(32 if chr(b) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else b for b
 
 
 def tokens(text: bytes, hashes: WordHashes) -> np.ndarray:
-    """Hashes of the words of a UTF-8 text: A-Z lowered, ASCII punctuation taken as blanks."""
-    words = text.lower().translate(_PLAIN).split()
+    """Hashes of the words of a UTF-8 text: letter case folded in every script, ASCII punctuation taken as blanks."""
+    words = text.decode().casefold().encode().translate(_PLAIN).split()
     return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
 
 
