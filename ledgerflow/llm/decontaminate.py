@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.minhash import WordHashes
 
-MASKS = ("11101100111", "1101101011011", "111001011001011")
+#: The last three meet every stretch of 15 tokens with three substituted.
+MASKS = ("11101100111", "1101101011011", "111001011001011", "1110111", "11010001011", "11101011")
+LEAST_EQUAL = 12
 BLOCK_BYTES = 32 << 20
 _PLAIN = bytes(32 if chr(b) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else b for b in range(256))
 
@@ -42,13 +44,23 @@ def seeds(found: np.ndarray, mask: str) -> np.ndarray:
     return out
 
 
-def best_overlap(same: np.ndarray) -> tuple[int, int, int]:
-    """Start, end and equal tokens of the stretch with the most equal tokens over four times the others."""
+def best_overlap(same: np.ndarray, least: int = 0) -> tuple[int, int, int]:
+    """Start, end and equal tokens of the stretch with the most equal tokens over four times the others.
+
+    Where that stretch has fewer than ``least`` equal tokens, as in short items with a
+    few substitutions, it is the one with the most equal tokens and at most a fifth others.
+    """
     total = np.concatenate([[0], np.cumsum(np.where(same, 1, -4))])
     gain = total - np.minimum.accumulate(total)
     end = int(gain.argmax())
     start = int(total[:end + 1].argmin()) if end else 0
-    return start, end, int(same[start:end].sum())
+    equal = np.concatenate([[0], np.cumsum(same)])
+    if equal[end] - equal[start] < least <= equal[-1]:
+        ends = len(same) - np.searchsorted(np.maximum.accumulate(total[::-1]), total)  # the last end with no lower total
+        start = int((equal[ends] - equal).argmax())
+        inside = start + np.flatnonzero(same[start:ends[start]])
+        start, end = int(inside[0]), int(inside[-1]) + 1
+    return start, end, int(equal[end] - equal[start])
 
 
 class _Seeds:
@@ -82,7 +94,7 @@ class _Seeds:
         return out
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, least_equal: int = 12,
+def contaminated(docs: DataFrame, benchmark: DataFrame, least_equal: int = LEAST_EQUAL,
                  block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Every row of ``docs`` (doc_id, text) that holds a passage of a ``benchmark`` item (item_id, text).
 
@@ -110,8 +122,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_equal: int = 12,
                         item_id, own = index.items[item]
                         cut = max(0, -begin)
                         there = document[begin + cut:begin + len(own)]
-                        start, end, equal = best_overlap(own[cut:cut + len(there)] == there)
-                        if equal >= min(least_equal, len(own)):
+                        least = min(least_equal, len(own))
+                        start, end, equal = best_overlap(own[cut:cut + len(there)] == there, least)
+                        if equal >= least:
                             best[item] = max(best.get(item, (0,)), (equal, begin + cut + start, begin + cut + end))
                     out += [(doc_id, index.items[i][0], a, b, n, len(index.items[i][1]))
                             for i, (n, a, b) in sorted(best.items())]
