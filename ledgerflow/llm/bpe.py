@@ -10,7 +10,6 @@ are cut out before the pattern applies, as the tokenizer does.
 
 from __future__ import annotations
 
-import hashlib
 import json
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -28,6 +27,8 @@ from ledgerflow.llm.word_blocks import answer_documents, code_documents, pack, u
 # The split pattern of byte-level BPE vocabularies.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+PART_WORDS = 1 << 18  # words of the documents that leave a task together
+
 
 def read_tokenizer(path: str) -> str:
     """The tokenizer file's text, with truncation and padding off.  It is part of the program, not of the data."""
@@ -102,12 +103,11 @@ def encode_words(words: DataFrame, tokenizer_json: str) -> DataFrame:
             .mapInArrow(encode, "block string, shard int, answer struct<sizes:binary,ids:binary>"))
 
 
-def encode_and_decode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
-    """Token counts and digests of the ids and of the decoded text of every row of ``docs``.
+def encode_and_decode(docs: DataFrame, tokenizer_json: str, decoded: bool = True) -> DataFrame:
+    """The token ids of every row of ``docs`` and, with ``decoded``, the text they decode to.
 
-    Returns doc_id, n_tokens, ids_sha256 (of the decimal ids, joined by commas) and
-    decoded_sha256 (of the decoded text in UTF-8).  A null text is an empty one: no
-    tokens, digests of nothing.  Repeated rows each give a row; other columns are ignored.
+    Returns doc_id, ids and decoded.  A null text is an empty one: no ids and an empty
+    decoded text.  Repeated rows each give a row; other columns are ignored.
     """
     spark: SparkSession = docs.sparkSession
     blocks = code_documents(docs.select("doc_id", "text", F.lit(False).alias("flag")),
@@ -115,19 +115,22 @@ def encode_and_decode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     pieces = spark.sparkContext.broadcast(dict(piece_rows(tokenizer_json)))  # as large as the vocabulary
 
     def finish(doc_ids, flags, starts, ends, slots, answer):
-        piece = pieces.value
-        written = np.array([",".join(map(str, x)) for x in answer] + [""], object)[:-1]
-        decoded = np.array([b"".join(map(piece.__getitem__, x)) for x in answer] + [b""], object)[:-1]
         sizes = np.fromiter(map(len, answer), np.int64, len(answer))
-        n, ids_sha, text_sha = [], [], []
-        for a, b in zip(starts, ends):
-            at = slots[a:b]
-            n.append(int(sizes[at].sum()))
-            ids_sha.append(hashlib.sha256(",".join(written[at].tolist()).encode()).hexdigest())
-            text = b"".join(decoded[at].tolist()).decode("utf-8", "replace")
-            text_sha.append(hashlib.sha256(text.encode()).hexdigest())
-        return {"doc_id": pa.array(doc_ids, pa.int64()), "n_tokens": pa.array(n, pa.int64()),
-                "ids_sha256": pa.array(ids_sha, pa.string()), "decoded_sha256": pa.array(text_sha, pa.string())}
+        if decoded:
+            words = np.array([b"".join(map(pieces.value.__getitem__, x)) for x in answer] + [b""], object)[:-1]
+        columns = {"doc_id": [], "ids": []} | ({"decoded": []} if decoded else {})
+        first = np.flatnonzero(np.diff(starts // PART_WORDS, prepend=-1))
+        for lo, hi in pairwise([*first.tolist(), len(starts)]):  # in parts, since ids take more memory than slots
+            own = slots[starts[lo]:ends[hi - 1]]
+            until = np.concatenate([[0], np.cumsum(sizes[own])])
+            ids = np.fromiter(chain.from_iterable(answer[own]), np.int32, until[-1])
+            offsets = pa.array(until[np.append(starts[lo:hi], ends[hi - 1]) - starts[lo]], pa.int32())
+            columns["doc_id"].append(pa.array(doc_ids[lo:hi], pa.int64()))
+            columns["ids"].append(pa.ListArray.from_arrays(offsets, pa.array(ids)))
+            if decoded:
+                columns["decoded"].append(pa.array([b"".join(words[slots[a:b]].tolist()).decode("utf-8", "replace")
+                                                    for a, b in zip(starts[lo:hi], ends[lo:hi])], pa.string()))
+        return {name: pa.chunked_array(parts) for name, parts in columns.items()}
 
     def read(codes: dict[str, bytes]) -> np.ndarray:
         """The ids of each word of a shard."""
@@ -138,4 +141,4 @@ def encode_and_decode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         return out
 
     return answer_documents(blocks, encode_words(vocabularies(blocks), tokenizer_json), read, finish,
-                            "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+                            "doc_id bigint, ids array<int>" + ", decoded string" * decoded)

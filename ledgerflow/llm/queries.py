@@ -22,10 +22,17 @@ def article_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return main_text.main_text(read_table(spark, tables_dir, "pages"))
 
 
+def digests(encoded: DataFrame) -> DataFrame:
+    """Token counts and SHA-256 digests of the ids (in decimal, joined by commas) and of the decoded text."""
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def token_digests(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
-    return bpe.encode_and_decode(read_table(spark, tables_dir, "documents"),
-                                 bpe.read_tokenizer(tokenizer or tokenizer_path()))
+    return digests(bpe.encode_and_decode(read_table(spark, tables_dir, "documents"),
+                                         bpe.read_tokenizer(tokenizer or tokenizer_path())))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
