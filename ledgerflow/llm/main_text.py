@@ -3,8 +3,8 @@
 Menus, footers, adverts and other parts that say what they are get dropped, and an
 article that says so is kept whole.  Many pages mark nothing.  For them the token
 streams of all pages of a host are put into suffix order: suffixes that begin with the
-same tokens stand together, and where neighbours come from distinct pages, that run of
-tokens is boilerplate.  Covered tokens are removed and unique runs stay.  Parts that other
+same tokens stand together, and where neighbours come from pages of different text, that
+run of tokens is boilerplate.  Covered tokens are removed and unique runs stay.  Parts that other
 pages of the host mark as menus or footers count as evidence.
 
 Only the first ``RUN`` tokens of a suffix matter for that order, so equal beginnings meet
@@ -131,7 +131,7 @@ def main_text(pages: DataFrame) -> DataFrame:
         pages.select("page_id", "url", "html")
         .mapInArrow(parse, "page_id bigint, url string, blocks array<string>, own array<bigint>, beginnings array<bigint>")
         .withColumn("host", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^\w+://([^/:?#]+)", 1))), "page-blocks")
-    page = F.xxhash64("page_id", "url", "blocks")
+    page = F.xxhash64("host", "blocks")  # an article at several addresses is one page, so its copies are no evidence
     repeated = materialize(
         parsed.where("host <> ''").select("host", page.alias("page"), F.explode("beginnings").alias("begins"))
         .groupBy("host", "begins").agg(F.min("page").alias("a"), F.max("page").alias("b")).where("a < b")

@@ -26,6 +26,15 @@ def test_unmarked_pages_lose_what_their_host_repeats(rows):
     assert {r.page_id: r.text for r in got} == {i: story(i) for i in range(4)} | {9: menu}
 
 
+def test_two_addresses_of_an_unmarked_article_keep_it(rows):
+    menu = "Home News Sport Weather Video Travel Music More"
+    story = lambda i: " ".join(f"w{i}x{k}" for k in range(20))
+    page = lambda i: f"<div>{menu}</div><div>{story(i)}</div>"
+    pages = [(1, "http://a.example/1", page(1)), (2, "http://a.example/1?from=menu", page(1)), (3, "http://a.example/3", page(3))]
+    got = main_text.main_text(rows(pages, PAGES, "host")).collect()
+    assert {r.page_id: r.text for r in got} == {1: story(1), 2: story(1), 3: story(3)}
+
+
 def test_damage_is_found_by_descending(rows):
     schema = "archive string, record_id long, content string"
     data = [(f"f{i % 3}", i, f"record {i} " * 50) for i in range(300)] + [("f9", 1, None), (None, 1, ""), ("f9", 2, "same"), ("f9", 2, "same")]
