@@ -26,8 +26,11 @@ from ledgerflow.session import materialize
 
 SYMBOLS = b"#*$%&|<>"
 FEATURES = ("repeats", "symbols", "capitals", "marks", "lines", "length")
-#: The least standard deviation of each feature: differences below it never matter, even where a source's texts are all alike.
+#: Standard deviation of each feature that a source is taken to have before its texts are seen; it weighs as much as ``FEW`` texts.
 LEAST_SPREAD = (0.15, 0.04, 0.06, 0.12, 0.15, 0.25)
+FEW = 30
+#: What chance alone moves the features of a short text by, however alike the texts of its source are.
+NOISE = (0.12, 0.008, 0.012, 0.048, 0.09, 0.125)
 CORE = 0.75  # share of the texts that the estimates rest on
 WIDEN = 1.35  # scatter of normal data over that of its central three quarters, in six dimensions
 FARTHEST = 27.9  # squared distance that one in ten thousand normal vectors of six features exceeds
@@ -88,14 +91,14 @@ def _estimate(rows: DataFrame) -> DataFrame:
         *[F.sum(F.col(f"f{i}") * F.col(f"f{j}")).alias(f"s{i}_{j}") for i, j in pairs])
 
     def invert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        floor = np.diag(np.square(LEAST_SPREAD))
+        assumed, noise = np.diag(np.square(LEAST_SPREAD)), np.diag(np.square(NOISE))
         for batch in batches:
             n = batch["n"].to_numpy(float)
             centre = batch[[f"s{i}" for i in range(p)]].to_numpy() / n[:, None]
             scatter = np.zeros((len(n), p, p))
             for i, j in pairs:
                 scatter[:, i, j] = scatter[:, j, i] = batch[f"s{i}_{j}"] / n - centre[:, i] * centre[:, j]
-            inverse = np.linalg.inv(WIDEN * scatter + floor)
+            inverse = np.linalg.inv(WIDEN * scatter + noise + assumed * (FEW / (n + FEW))[:, None, None])
             yield pd.DataFrame({"group_key": batch["group_key"], "centre": list(centre),
                                 "inverse": list(inverse.reshape(len(n), -1))})
 
@@ -119,7 +122,7 @@ def quality_verdicts(docs: DataFrame, steps: int = 3) -> DataFrame:
     twice or more), base_failed (under 50 words, or over half of them repeated) and kept.
     Rows that fail the base rules are rejected and do not count in the estimates.  A null
     text has no words.  Null languages and sources form groups of their own, and in a group
-    of a few texts the least spreads decide.  Repeated rows each give a row.
+    of a few texts the least spreads decide, in a large one its own scatter.  Repeated rows each give a row.
     """
     key = F.concat_ws("|", *[F.coalesce(F.length(c), F.lit(-1)) for c in ("lang", "source")],
                       F.coalesce("lang", F.lit("")), F.coalesce("source", F.lit("")))
