@@ -101,7 +101,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_equal: int = LEAST
     A passage counts when at least ``least_equal`` tokens, or all of a shorter item, agree
     in order and at most a fifth of the tokens between them are substituted.  Returns a
     row for each document and item: doc_id, item_id, start and end (tokens of the
-    document), n_equal and n_item_tokens.  Null and empty texts match nothing, an empty
+    document), n_equal and n_item_tokens, which tells very short items apart.  Null and empty texts match nothing, an empty
     benchmark gives no rows, repeated documents and repeated items each give their rows,
     and other columns are ignored.
     """
