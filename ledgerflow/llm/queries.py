@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (bpe, decontaminate, main_text, minhash, outliers, personal_data, pitman_yor,
-                            secrets)
+                            secrets, sharding, vector_codes)
 from ledgerflow.sources.tables import read_table
 
 
@@ -65,3 +65,15 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of every document and whether it is kept."""
     return outliers.quality_verdicts(read_table(spark, tables_dir, "documents"))
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents in 24 shards whose row counts differ by one at most (the law "rows")."""
+    placed = sharding.assign_shards(read_table(spark, tables_dir, "documents"), shards=24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as 16 codebook entries, with what the coding loses."""
+    return vector_codes.vector_codes(read_table(spark, tables_dir, "embeddings"))
