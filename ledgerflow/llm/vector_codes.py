@@ -221,7 +221,7 @@ def vector_codes(vectors: DataFrame, parts: int = 16, entries: int = 64, rounds:
     cells = kept.where(F.size("embedding") == length).select(F.col("vec_id").alias("id"), "label",
                                                             F.concat(whole, padding).alias("cells"))
     first = cells.orderBy(F.col("id").asc_nulls_last(), "cells").limit(entries).select("cells").collect()
-    books = np.array([r.cells for r in first], np.int64).reshape(len(first), parts, -1).swapaxes(0, 1)
+    books = np.array([r.cells for r in first], np.int64).reshape(len(first), parts, -(-length // parts)).swapaxes(0, 1)
     blocks = blocks_with_trees(cells, parts)
     for _ in range(rounds if first else 0):
         books = refit(blocks, books)
