@@ -93,7 +93,7 @@ def sync_table(lake: Lake, source_rows: DataFrame, table: str, cursor="stored",
     source = SOURCE_NAMES[table]
     if table == "accounts":
         loaded = lake.scan("accounts").select("account_id")
-        refused = lake.quarantined("accounts")
+        refused = lake.refused("accounts")
         if refused is not None:
             loaded = loaded.unionByName(refused.select("source.account_id"))
         rows, hi = extract_accounts_above(source_rows, lo, overlap_ms, loaded)

@@ -8,6 +8,7 @@ once per input data and stored under ``<shared>/models``; scorers load it.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -497,6 +498,29 @@ def stream_sync(spark, tables_dir):
         "line_id", "item", "batch_id", "received_at", "user_id", "merchant_id", "amount", "tx_time", "status", "city")
 
 
+MASTER_COLUMNS = ["feed", "line_id", "item", "name", "age", "credit_limit", "risk_profile", "merchant_name", "category",
+                  "risk_level", "city", "created_at", "account_id", "customer_id", "account_type", "balance", "currency",
+                  "status", "opened_at"]
+
+
+def stream_master_feeds(spark, tables_dir):
+    """Customer, merchant and account records as their streams land them; other feeds' columns are null."""
+    work = run_dir(spark, "stream-masters")
+    streams.stream_master_feeds(spark, _table_stream(tables_dir, "feed_lines"), f"{work}/lake", f"{work}/checkpoint")
+    lake = Lake(spark, f"{work}/lake")
+    landed = [lake.scan(f"feed_{feed}").withColumn("feed", F.lit(feed)) for feed in streams.MASTER_FEEDS]
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), landed).select(MASTER_COLUMNS)
+
+
+def score_late_customers(spark, tables_dir, offset: int = 1000):
+    """Transactions scored by two joined streams, each as soon as its customer is there too."""
+    fitted, _ = _model(spark, tables_dir)
+    t, work = _t(spark, tables_dir), run_dir(spark, "late-scores")
+    streams.stream_late_scores(spark, _table_stream(tables_dir, "bank_transactions"), _table_stream(tables_dir, "bank_customers"),
+                               t.transactions.schema, t.customers.schema, fitted, offset, f"{work}/scores", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/scores")
+
+
 def stream_quarantine_report(spark, tables_dir):
     work = run_dir(spark, "stream-quarantine")
     streams.stream_quarantine_report(spark, _table_stream(tables_dir, "feed_lines"), f"{work}/counts", f"{work}/checkpoint")

@@ -52,7 +52,15 @@ class Lake:
     def loads(self) -> DataFrame:
         if not self._exists(self.loads_path):
             return self.spark.createDataFrame([], LOADS_SCHEMA)
-        return self.spark.read.schema(LOADS_SCHEMA).parquet(self.loads_path)
+        return self.spark.read.schema(LOADS_SCHEMA).option("recursiveFileLookup", "true").parquet(self.loads_path)
+
+    def _load_path(self, target: str, batch_id: int) -> str:
+        return f"{self.loads_path}/{target}/{int(batch_id)}"
+
+    def recorded_load(self, target: str, batch_id: int):
+        """The load row of one batch, or None; no other load row is read, however many there are."""
+        path = self._load_path(target, batch_id)
+        return self.spark.read.schema(LOADS_SCHEMA).parquet(path).first() if self._exists(f"{path}/_SUCCESS") else None
 
     def last_load(self, target: str):
         """The most recent recorded load of ``target`` as a Row, or None."""
@@ -67,11 +75,12 @@ class Lake:
     def record_load(self, source: str, target: str, batch_id: int, cursor_lo, cursor_hi,
                     rows_read: int, rows_written: int, rows_rejected: int,
                     loaded_at: dt.datetime | None = None) -> None:
-        """Append the load row; written last, it is what makes the batch visible."""
+        """Write the load row of one batch; written last, it is what makes the batch visible."""
         row = (source, target, int(batch_id), loaded_at or dt.datetime.now().replace(microsecond=0),
                None if cursor_lo is None else str(cursor_lo), None if cursor_hi is None else str(cursor_hi),
                int(rows_read), int(rows_written), int(rows_rejected))
-        self.spark.createDataFrame([row], LOADS_SCHEMA).coalesce(1).write.mode("append").parquet(self.loads_path)
+        (self.spark.createDataFrame([row], LOADS_SCHEMA).coalesce(1).write.mode("overwrite")
+             .option("partitionOverwriteMode", "static").parquet(self._load_path(target, batch_id)))
 
     def record_loads(self, loads: DataFrame, source: str, target: str) -> None:
         """Append many load rows at once; columns of the loads table that ``loads`` lacks are null."""
@@ -102,6 +111,11 @@ class Lake:
         path = self.quarantine_path(table)
         return self.spark.read.parquet(path) if self._exists(path) else None
 
+    def refused(self, table: str) -> DataFrame | None:
+        """The refused source rows of finished loads; what a stopped load left is not among them."""
+        last, rows = self.last_load(table), self.quarantined(table)
+        return None if last is None or rows is None else rows.where(F.col(BATCH_COL) <= F.lit(int(last["batch_id"])))
+
     def scan_all_batches(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """Every written batch, finished or not, with ``_batch_id``.
 

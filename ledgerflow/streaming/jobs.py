@@ -4,13 +4,16 @@ Sources are file streams over landed Parquet.  Each job keeps its progress in a
 checkpoint folder; sinks are either Spark's file sink (exactly-once through its
 metadata log) or ``foreachBatch`` writes keyed by the micro-batch id, so a
 replayed micro-batch rewrites its own partition instead of adding rows.
-Redelivered feed lines are told by their ``line_id``: each micro-batch is compared
-with the ids of all earlier ones, so neither a late first delivery is lost nor a late
-copy counted.
+Redelivered feed lines are told by their ``line_id``: the ids seen so far are keyed state
+that Spark keeps in RocksDB on the executors and saves with the checkpoint.  A
+micro-batch looks up its own ids only, so it takes as long after a year as on the first
+day, and neither a late first delivery is lost nor a late copy counted.
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,36 +46,44 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: st
     return r.parquet(folder)
 
 
-def first_deliveries(batch: DataFrame, epoch_id: int, seen_path: str) -> DataFrame:
-    """The lines of a micro-batch that no earlier one held, each once, however late they arrive.
+def first_deliveries(lines: DataFrame) -> DataFrame:
+    """The lines of a stream that did not come before, however late they arrive."""
+    return lines.dropDuplicates(["line_id"])
 
-    The line ids of every micro-batch are kept under ``seen_path``.  A replayed one
-    replaces its own ids and compares with the same earlier ones, so it gives the same rows.
-    The rows are written once, as their users read them several times.
-    """
-    lines = batch.dropDuplicates(["line_id"])
-    if epoch_id > 0:
-        ids = materialize(lines.select("line_id"), "micro-batch-ids")
-        low, high = ids.agg(F.min("line_id"), F.max("line_id")).first()
-        seen = batch.sparkSession.read.parquet(seen_path).where(F.col("epoch") < epoch_id)
-        lines = lines.join(seen.where(F.col("line_id").between(low, high)).select("line_id"), "line_id", "left_anti")
-    lines = materialize(lines, "micro-batch")
-    lines.select("line_id").write.mode("overwrite").parquet(f"{seen_path}/epoch={epoch_id}")
-    return lines
-
-
-def _run(query, await_all: bool = True):
-    if await_all:
+
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _state_in_rocksdb(spark: SparkSession):
+    """Streams started inside keep their state in RocksDB; the session's own settings come back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def _run(spark: SparkSession, writer, checkpoint: str, available_now: bool, processing_time: str):
+    """Start a stream; with ``available_now``, wait until it has handled all that landed."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    with _state_in_rocksdb(spark):
+        query = writer.start()
+    if available_now:
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
     return query
 
 
-def _already_recorded(lake: Lake, target: str, batch_id: int) -> bool:
-    return lake.loads().where((F.col("target") == target) & (F.col("batch_id") == batch_id)).limit(1).count() > 0
-
-
 def stream_sync(spark: SparkSession, feed_folder: str, lake_root: str, checkpoint: str,
                 feed: str = "transactions", glob: str | None = None,
                 available_now: bool = True, processing_time: str = "5 seconds"):
@@ -83,26 +94,35 @@ def stream_sync(spark: SparkSession, feed_folder: str, lake_root: str, checkpoin
     """
     lake = Lake(spark, lake_root)
     target = f"feed_{feed}"
-    lines = file_stream(spark, feed_folder, FEED_SCHEMA, glob).where(F.col("feed") == feed)
+    lines = first_deliveries(file_stream(spark, feed_folder, FEED_SCHEMA, glob).where(F.col("feed") == feed))
 
     def land(batch: DataFrame, epoch_id: int) -> None:
         batch_id = epoch_id + 1
-        v = validate_records(explode_records(first_deliveries(batch, epoch_id, f"{lake_root}/_lines/{target}")), feed).persist()
+        # Written once, as its state may be used up only once.
+        v = validate_records(explode_records(materialize(batch, "micro-batch")), feed).persist()
         try:
             counts = v.agg(F.count("*").alias("n"), F.count_if("accepted").alias("ok"),
                            F.count_if(F.col("item") <= 1).alias("lines")).first()
             keep = ["line_id", "item", "batch_id", "received_at", *landed_columns(feed)]
             lake.write_batch(v.where("accepted").select(*keep), target, batch_id)
             lake.write_quarantine(quarantine_rows(v, feed), target, batch_id)
-            if not _already_recorded(lake, target, batch_id):
+            if lake.recorded_load(target, batch_id) is None:
                 lake.record_load("feed_lines", target, batch_id, None, None,
                                  counts["lines"], counts["ok"], counts["n"] - counts["ok"])
         finally:
             v.unpersist()
 
-    w = lines.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
-    return _run(w.start(), available_now)
+    return _run(spark, lines.writeStream.foreachBatch(land), checkpoint, available_now, processing_time)
+
+
+MASTER_FEEDS = ("customers", "merchants", "accounts")
+
+
+def stream_master_feeds(spark: SparkSession, feed_folder: str, lake_root: str, checkpoint: str,
+                        available_now: bool = True, processing_time: str = "5 seconds") -> list:
+    """Keep landing the customers, merchants and accounts feeds, each as a stream with its own table and checkpoint."""
+    return [stream_sync(spark, feed_folder, lake_root, f"{checkpoint}/{feed}", feed, None, available_now, processing_time)
+            for feed in MASTER_FEEDS]
 
 
 def stream_quarantine_report(spark: SparkSession, feed_folder: str, out_root: str, checkpoint: str,
@@ -110,22 +130,19 @@ def stream_quarantine_report(spark: SparkSession, feed_folder: str, out_root: st
                              processing_time: str = "5 seconds"):
     """Keep per-feed, per-reason reject counts current as feed lines land.
 
-    Lines that came before are dropped; each micro-batch
-    writes the counts of its new lines under ``epoch=<id>``, replacing them if
+    Lines that came before are dropped; each micro-batch writes the counts of its new lines under ``epoch=<id>``, replacing them if
     the micro-batch is replayed, so ``quarantine_counts`` never counts a line twice.
     """
-    lines = file_stream(spark, feed_folder, FEED_SCHEMA, glob)
+    lines = first_deliveries(file_stream(spark, feed_folder, FEED_SCHEMA, glob))
 
     def count(batch: DataFrame, epoch_id: int) -> None:
-        records = explode_records(first_deliveries(batch, epoch_id, f"{out_root}/_lines")).persist()
+        records = explode_records(materialize(batch, "micro-batch")).persist()
         try:
             reject_counts(records).write.mode("overwrite").parquet(f"{out_root}/epoch={epoch_id}")
         finally:
             records.unpersist()
 
-    w = lines.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
-    return _run(w.start(), available_now)
+    return _run(spark, lines.writeStream.foreachBatch(count), checkpoint, available_now, processing_time)
 
 
 def quarantine_counts(spark: SparkSession, out_root: str) -> DataFrame:
@@ -158,9 +175,7 @@ def stream_dashboard(spark: SparkSession, tx_folder: str, out_path: str, checkpo
     def publish(batch: DataFrame, epoch_id: int) -> None:
         batch.coalesce(1).write.mode("overwrite").parquet(out_path)
 
-    w = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
-    return _run(w.start(), available_now)
+    return _run(spark, counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, available_now, processing_time)
 
 
 def scoring_rows(tx: DataFrame, customers: DataFrame, offset: int) -> DataFrame:
@@ -184,9 +199,29 @@ def stream_scoring(spark: SparkSession, tx_folder: str, customers: DataFrame, mo
                    glob: str | None = None, available_now: bool = True, processing_time: str = "5 seconds"):
     """Score transactions as they land; the model and offset are fixed when the stream starts."""
     scored = score_and_decide(model, scoring_rows(file_stream(spark, tx_folder, schema, glob), customers, offset))
-    w = scored.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
-    return _run(w.start(), available_now)
+    return _run(spark, scored.writeStream.format("parquet").option("path", out_path), checkpoint, available_now, processing_time)
+
+
+def stream_late_scores(spark: SparkSession, tx_folder: str, customer_folder: str, tx_schema: T.StructType,
+                       customer_schema: T.StructType, model: PipelineModel, offset: int, out_path: str, checkpoint: str,
+                       available_now: bool = True, processing_time: str = "5 seconds", spread: int = 16):
+    """Score every transaction once both it and its customer have landed, in whatever order.
+
+    Each side waits in the stream's state for the other, as long as it takes.  A
+    customer is kept ``spread`` times and a transaction looks for one of these copies, so a
+    customer with very many transactions does not fill one task's state.
+    """
+    tx = file_stream(spark, tx_folder, tx_schema).where(F.col("amount").isNotNull() & F.col("tx_time").isNotNull()).select(
+        "tx_id", F.col("amount").cast("double").alias("amount"), "tx_time", F.hour("tx_time").cast("int").alias("tx_hour"),
+        (F.col("user_id").cast("bigint") + int(offset)).alias("_customer"), F.pmod("tx_id", F.lit(spread)).alias("_copy"))
+    complete = F.col("age").isNotNull() & F.col("credit_limit").isNotNull() & F.col("created_at").isNotNull()
+    customers = file_stream(spark, customer_folder, customer_schema).where(complete).select(
+        F.col("customer_id").cast("bigint").alias("_customer"), "age", F.col("credit_limit").cast("double").alias("credit_limit"),
+        "created_at", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(spread - 1).cast("bigint"))).alias("_copy"))
+    scored = score(model, tx.join(customers, ["_customer", "_copy"])).select(
+        "tx_id", F.greatest("tx_time", "created_at").alias("ready_at"), (F.col("created_at") > F.col("tx_time")).alias("waited"),
+        "prediction", "fraud_probability")
+    return _run(spark, scored.writeStream.format("parquet").option("path", out_path), checkpoint, available_now, processing_time)
 
 
 def stream_fanout(spark: SparkSession, feed_folder: str, lake_root: str, store, store_table: str,
@@ -195,23 +230,21 @@ def stream_fanout(spark: SparkSession, feed_folder: str, lake_root: str, store,
     """Send every accepted transaction record to the operational store and the analytical table.
 
     Keys are ``key_base`` plus the record's rank among all accepted records in
-    arrival order: the rank offset of a micro-batch is the sum of rows written
-    by earlier recorded batches, so a replay reproduces the same keys and the
-    store's key check skips them.  An amount too large for the operational column is
+    arrival order: a micro-batch goes on from the last key in the load row of the one
+    before, so a replay reproduces the same keys and the store's key check skips them.  An amount too large for the operational column is
     null there; the record is listed in quarantine with its amount.
     """
     lake = Lake(spark, lake_root)
     target = "fanout_transactions"
     operational_amount = F.col("amount").try_cast("decimal(10,2)")
-    lines = file_stream(spark, feed_folder, FEED_SCHEMA, glob).where(F.col("feed") == "transactions")
+    lines = first_deliveries(file_stream(spark, feed_folder, FEED_SCHEMA, glob).where(F.col("feed") == "transactions"))
 
     def fan_out(batch: DataFrame, epoch_id: int) -> None:
         batch_id = epoch_id + 1
-        earlier = (lake.loads().where((F.col("target") == target) & (F.col("batch_id") < batch_id))
-                   .agg(F.sum("rows_written")).first()[0]) or 0
-        new = first_deliveries(batch, epoch_id, f"{lake_root}/_lines/{target}")
-        v = validate_records(explode_records(new), "transactions").where("accepted")
-        keyed = assign_consecutive_keys(v, int(key_base) + int(earlier), out="tx_id", order=ARRIVAL_ORDER)
+        before = lake.recorded_load(target, batch_id - 1)
+        last_key = int(key_base) if before is None else int(before["cursor_hi"])
+        v = validate_records(explode_records(materialize(batch, "micro-batch")), "transactions").where("accepted")
+        keyed = assign_consecutive_keys(v, last_key, out="tx_id", order=ARRIVAL_ORDER)
         rows = keyed.select("tx_id", "line_id", "item", *landed_columns("transactions")).persist()
         try:
             written = rows.count()
@@ -222,11 +255,9 @@ def stream_fanout(spark: SparkSession, feed_folder: str, lake_root: str, store,
             lake.write_batch(rows, target, batch_id)
             lake.write_quarantine(rows.where(F.col("amount").isNotNull() & operational_amount.isNull())
                                   .withColumn("reasons", F.array(F.lit("range:amount"))), target, batch_id)
-            if not _already_recorded(lake, target, batch_id):
-                lake.record_load("feed_lines", target, batch_id, None, None, written, written, 0)
+            if lake.recorded_load(target, batch_id) is None:
+                lake.record_load("feed_lines", target, batch_id, last_key, last_key + written, written, written, 0)
         finally:
             rows.unpersist()
 
-    w = lines.writeStream.foreachBatch(fan_out).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
-    return _run(w.start(), available_now)
+    return _run(spark, lines.writeStream.foreachBatch(fan_out), checkpoint, available_now, processing_time)

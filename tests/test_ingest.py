@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import conform
@@ -88,6 +89,23 @@ def test_accounts_overlap_loads_late_id_once(spark, scratch):
     assert ids == ["ACC-1700000000000-15", "ACC-1700000000000-80"]
 
 
+def test_accounts_retried_after_a_stop_keep_their_refused_rows(spark, scratch, odd_dir, monkeypatch):
+    source = spark.read.parquet(f"{odd_dir}/bank_accounts.parquet")
+    clean, stopped = Lake(spark, f"{scratch}/clean"), Lake(spark, f"{scratch}/stopped")
+    want = ingest.sync_table(clean, source, "accounts")
+    with monkeypatch.context() as m:
+        m.setattr(Lake, "record_load", lambda *a, **b: 1 / 0)  # stopped just before the load row
+        with pytest.raises(ZeroDivisionError):
+            ingest.sync_table(stopped, source, "accounts")
+    assert ingest.sync_table(stopped, source, "accounts") == want and want.rows_rejected > 0
+
+    def refused(lake):
+        return sorted((r.source.account_id, r.reasons) for r in lake.quarantined("accounts").collect())
+
+    assert refused(stopped) == refused(clean)
+    assert ingest.sync_table(stopped, source, "accounts").rows_read == 0
+
+
 def test_catch_up_loads_laws(spark, scratch, small_dir):
     lake = Lake(spark, scratch)
     source = spark.read.parquet(f"{small_dir}/bank_transactions.parquet")

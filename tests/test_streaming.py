@@ -1,15 +1,23 @@
 """Streams equal batch runs, and restarts from the checkpoint neither lose nor repeat rows."""
 
 import datetime as dt
+import os
+from decimal import Decimal
 
+import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import dashboards
-from ledgerflow.operators.feed_records import validated_feed
+from ledgerflow.operators.feed_records import landed_columns, validated_feed
+from ledgerflow.plans.model import FEATURES
 from ledgerflow.schemas import SOURCE_TRANSACTIONS
 from ledgerflow.sources.lake import Lake
 from ledgerflow.sources.operational import ParquetStore
 from ledgerflow.streaming import jobs as streams
+from tests.conftest import bag
 
 
 def land(df, folder, name):
@@ -116,3 +124,81 @@ def test_fanout_keeps_amounts_too_large_for_the_operational_store(spark, scratch
     assert [(r.tx_id, r.amount) for r in lake.scan("fanout_transactions").collect()] == [(11, 123456789012.5)]
     assert [(r.tx_id, r.amount, r.reasons) for r in lake.quarantined("fanout_transactions").collect()] == [
         (11, 123456789012.5, ["range:amount"])]
+
+
+def test_a_replayed_micro_batch_changes_nothing(spark, scratch, small_dir):
+    """The checkpoint forgets that a micro-batch was finished, as after a stop between its writes and its commit."""
+    feed = spark.read.parquet(f"{small_dir}/feed_lines.parquet")
+    land(feed, f"{scratch}/landing", "a")
+    args = (spark, f"{scratch}/landing", f"{scratch}/lake", f"{scratch}/ck")
+    streams.stream_sync(*args)
+    lake = Lake(spark, f"{scratch}/lake")
+    before, loads = bag(lake.scan("feed_transactions").collect()), bag(lake.loads().collect())
+    for name in ("0", ".0.crc"):
+        os.rename(f"{scratch}/ck/commits/{name}", f"{scratch}/{name}-forgotten")
+    streams.stream_sync(*args)
+    assert bag(lake.scan("feed_transactions").collect()) == before and bag(lake.loads().collect()) == loads
+
+
+def test_master_feeds_land_once_and_masked(spark, scratch, odd_dir):
+    feed = spark.read.parquet(f"{odd_dir}/feed_lines.parquet")
+    land(feed, f"{scratch}/landing", "a")
+    args = (spark, f"{scratch}/landing", f"{scratch}/lake", f"{scratch}/ck")
+    streams.stream_master_feeds(*args)
+    land(feed.limit(200), f"{scratch}/landing", "copies")
+    streams.stream_master_feeds(*args)
+    lake = Lake(spark, f"{scratch}/lake")
+    for name in streams.MASTER_FEEDS:
+        checked = validated_feed(feed, name)
+        columns = ["line_id", "item", *landed_columns(name)]
+        landed = lake.scan(f"feed_{name}")
+        assert bag(landed.select(columns).collect()) == bag(checked.where("accepted").select(columns).collect())
+        assert lake.quarantined(f"feed_{name}").count() == checked.where("not accepted").count() > 0
+    assert lake.scan("feed_customers").where("length(name) >= 4 AND NOT endswith(name, '****')").isEmpty()
+
+
+TX = "tx_id bigint, user_id bigint, merchant_id bigint, amount decimal(10,2), tx_time timestamp_ntz, status string, location string"
+CUSTOMERS = "customer_id bigint, name string, age int, credit_limit decimal(10,2), risk_profile string, created_at timestamp_ntz"
+
+
+@pytest.fixture(scope="module")
+def amount_model(spark):
+    """A forest that calls large amounts fraud."""
+    rows = [(float(a), 30 + a % 40, 5000.0 * (1 + a % 3), a % 24, int(a > 500)) for a in range(0, 1000, 5)]
+    features = spark.createDataFrame(rows, "amount double, age int, credit_limit double, tx_hour int, label int")
+    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),
+                            RandomForestClassifier(numTrees=5, seed=1, labelCol="label")]).fit(features)
+
+
+def test_scores_are_the_same_whichever_side_lands_first(spark, scratch, amount_model):
+    hour = [dt.datetime(2026, 1, 1, h) for h in range(24)]
+    tx = spark.createDataFrame([(i, i % 7, 1, None if i == 20 else Decimal(i * 40), None if i == 21 else hour[i % 24], "OK", None)
+                                for i in range(24)], TX)
+    people = spark.createDataFrame([(1000 + u, "made up", None if u == 5 else 40, Decimal(9000), "LOW", hour[10]) for u in range(6)],
+                                   CUSTOMERS)
+    results = []
+    for first in ("tx", "people", "mixed"):
+        root = f"{scratch}/{first}"
+        steps = {"tx": [(tx, "t"), (people, "c")], "people": [(people, "c"), (tx, "t")],
+                 "mixed": [(tx.where("tx_id < 9"), "t"), (people.where("customer_id < 1003"), "c"), (tx.where("tx_id >= 9"), "t"),
+                           (people.where("customer_id >= 1003"), "c")]}[first]
+        for side in ("t", "c"):
+            (tx if side == "t" else people).limit(0).write.parquet(f"{root}/{side}")
+        for rows, side in steps:
+            land(rows, f"{root}/{side}", "part")
+            streams.stream_late_scores(spark, f"{root}/t", f"{root}/c", tx.schema, people.schema, amount_model, 1000,
+                                       f"{root}/out", f"{root}/ck")
+        results.append(sorted(map(tuple, spark.read.parquet(f"{root}/out").collect())))
+    assert results[0] == results[1] == results[2]
+    assert [r[0] for r in results[0]] == [i for i in range(24) if i % 7 < 5 and i not in (20, 21)]
+    assert all(r[1] == max(hour[r[0] % 24], hour[10]) and r[2] == (r[0] % 24 < 10) for r in results[0])
+
+
+def test_scoring_stream_equals_batch_scores(spark, scratch, amount_model, small_dir):
+    tx, people = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("bank_transactions", "bank_customers"))
+    for part in ("tx_id % 2 = 0", "tx_id % 2 = 1"):
+        land(tx.where(part), f"{scratch}/landing", part)
+        streams.stream_scoring(spark, f"{scratch}/landing", people, amount_model, 1000, f"{scratch}/out", f"{scratch}/ck", tx.schema)
+    want = streams.score_and_decide(amount_model, streams.scoring_rows(tx, people, 1000))
+    got = spark.read.parquet(f"{scratch}/out")
+    assert bag(got.collect()) == bag(want.collect()) and got.where("status = 'FLAGGED'").count() > 0
