@@ -7,7 +7,7 @@ largest table is scanned once per dashboard, whatever the number of visuals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.conform import conform_transactions, landed_rows, landed_transactions
@@ -80,20 +80,22 @@ def _visual(name: str, label, value) -> list:
             value.cast("double").alias("value")]
 
 
-def transaction_visuals(landed: DataFrame, k: int = 5) -> DataFrame:
+def transaction_visuals(landed: DataFrame, k: int = 5, weight: Column | None = None) -> DataFrame:
     """Total, status split and top-k flagged cities from one scan and one aggregate.
 
+    A row counts once, or ``weight`` times where rows are totals themselves.
+
     ``GROUPING SETS ((), (status), (city))`` expands each row three ways before
     the map-side partial aggregate, so the shuffle carries only group rows.  One
     row of weight 0 is added, so that the total is there, as 0, when no row is.
     Returns (visual, label, rank, value) rows; rank is set for the city visual only.
     """
-    base = landed.select("status", F.col("location").alias("city"), F.lit(1).alias("w"))
+    base = landed.select("status", F.col("location").alias("city"), (F.lit(1) if weight is None else weight).alias("w"))
     nothing = landed.sparkSession.range(1).select(F.lit(None).cast("string").alias("status"),
                                                   F.lit(None).cast("string").alias("city"), F.lit(0).alias("w"))
     agg = base.unionByName(nothing).groupingSets([[], ["status"], ["city"]], "status", "city").agg(
         F.grouping_id().alias("g"), F.sum("w").alias("n"),
-        F.count_if(F.col("status") == "FLAGGED").alias("flagged"))
+        F.sum(F.when(F.col("status") == "FLAGGED", F.col("w")).otherwise(0)).alias("flagged"))
     visual = (F.when(F.col("g") == 3, F.lit("transaction_count"))
                .when(F.col("g") == 1, F.lit("status_breakdown")).otherwise(F.lit("top_flagged_cities")))
     label = F.when(F.col("g") == 1, F.col("status")).when(F.col("g") == 2, F.col("city"))

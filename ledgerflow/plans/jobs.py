@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import audit, codes, conform, dashboards, governance, joins, keys, spikes, synth
 from ledgerflow.operators.feed_records import validated_feed
-from ledgerflow.plans import compaction, credit, ingest, model, releases
+from ledgerflow.operators.key_ranges import key_ranges
+from ledgerflow.plans import compaction, credit, ingest, model, releases, sharing, totals
 from ledgerflow.schemas import SOURCE_TRANSACTIONS
 from ledgerflow.session import run_dir, shared_dir
 from ledgerflow.sources import feed as feed_io
@@ -289,7 +290,8 @@ def jdbc_scan(spark, tables_dir):
 
 
 def incremental_extract(spark, tables_dir, lo=None):
-    rows, _ = extract_above(_t(spark, tables_dir).transactions, "tx_id", lo)
+    newest = ParquetStore(spark, tables_dir).max_value("bank_transactions", "tx_id")
+    rows, _ = extract_above(_t(spark, tables_dir).transactions, "tx_id", lo, newest)
     return rows
 
 
@@ -298,6 +300,22 @@ def incremental_extract_string_key(spark, tables_dir, cursor=None, overlap_ms: i
     return rows
 
 
+def split_account_read(spark, tables_dir, parts: int = 16):
+    """Copy the accounts through even ranges of their text ids and describe each range from its copy."""
+    store, copy = ParquetStore(spark, tables_dir), run_dir(spark, "accounts-copy")
+    ranges = key_ranges(store.read("bank_accounts"), "account_id", parts)
+    store.read_ranges("bank_accounts", "account_id", ranges).write.partitionBy("part_no").parquet(copy)
+    return spark.read.parquet(copy).groupBy("part_no").agg(
+        F.min("account_id").alias("first_id"), F.max("account_id").alias("last_id"), F.count("*").alias("row_count"))
+
+
+def share_with_tokens(spark, tables_dir, key: str | None = None):
+    """The shared transactions; customers and accounts are written beside them with the same tokens."""
+    t, folder = _t(spark, tables_dir), run_dir(spark, "shared")
+    sharing.share_tables(t.transactions, t.customers, t.accounts, folder, key)
+    return spark.read.parquet(f"{folder}/transactions")
+
+
 def create_tables(spark, tables_dir):
     return lake_io.create_tables(spark, run_dir(spark, "lake"))
 
@@ -373,6 +391,14 @@ def compact_landed_transactions(spark, tables_dir, target_mb: int = 128):
     return compaction.compact_landed(lake, "landed_transactions", target_mb)
 
 
+def dashboard_totals(spark, tables_dir):
+    """The dashboard's stored totals after all landed loads, per landing day, category, status and city."""
+    t, lake = _t(spark, tables_dir), Lake(spark, run_dir(spark, "totals"))
+    totals.add_loads(lake, t.feed_lines, t.merchants)
+    return (totals.current_totals(lake).groupBy("landing_date", "category", "status", "city")
+            .agg(F.sum("transaction_count").alias("transaction_count")))
+
+
 def publish_branch(spark, tables_dir, branch: str = "freeze_review"):
     t = _t(spark, tables_dir)
     return releases.publish_branch(Lake(spark, run_dir(spark, "published")), t.accounts, t.branch_edits, branch)

@@ -25,8 +25,7 @@ def released_batches(lake: Lake) -> dict[str, int]:
 
 def read_released(lake: Lake, table: str) -> DataFrame:
     """Rows of ``table`` as of the last release."""
-    last = released_batches(lake).get(table, 0)
-    return lake.scan_all_batches(table).where(F.col(BATCH_COL) <= last).drop(BATCH_COL)
+    return lake.read_loads(table, released_batches(lake).get(table, 0)).drop(BATCH_COL)
 
 
 def refresh_lakehouse(lake: Lake, sources: dict[str, DataFrame]) -> list[LoadResult]:

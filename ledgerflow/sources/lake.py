@@ -4,16 +4,22 @@ Each load writes its rows under ``_batch_id=<n>`` with dynamic partition
 overwrite, so a retried load replaces its own partition and nothing else; then
 it appends one row to ``_loads``.  Readers see only batches listed there, so an
 unfinished load is never visible.  This assumes one writer per table.
+
+Frequent loads leave many small files.  ``merge_loads`` copies finished loads into large
+ones, and every reader takes those loads from there once the merge is recorded.  Rows keep
+their load number, so reads as of an earlier load give the same rows as before.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.operators.key_ranges import closeness
 from ledgerflow.schemas import ANALYTICAL_COLUMNS, analytical_schema
 from ledgerflow.session import path_exists
 
@@ -28,6 +34,9 @@ LOADS_SCHEMA = T.StructType([
 ])
 
 
+SEGMENT_SCHEMA = "version bigint, path string, first_batch bigint, last_batch bigint, bytes bigint"
+
+
 class Lake:
     """A folder holding analytical tables, their quarantine and the loads table."""
 
@@ -134,6 +143,80 @@ class Lake:
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).parquet(self.table_path(table))
 
+    def segments(self, table: str) -> list:
+        """The merged files in use, in the order of their loads: one row for each folder of them."""
+        path = f"{self.root}/_segments/{table}"
+        if not self._exists(path):
+            return []
+        rows = self.spark.read.schema(SEGMENT_SCHEMA).parquet(path)
+        newest = rows.agg(F.max("version")).first()[0]
+        return rows.where(F.col("version") == newest).orderBy("first_batch").collect()
+
+    def read_loads(self, table: str, last: int, schema: T.StructType | None = None) -> DataFrame:
+        """Rows of all recorded loads up to ``last``, with ``_batch_id``, each from the file that now holds it."""
+        segments = self.segments(table)
+        if not segments:
+            return self.scan_all_batches(table, schema).where(F.col(BATCH_COL) <= F.lit(last))
+        loads = self.loads().where((F.col("target") == table) & (F.col("batch_id") <= last)
+                                   & (F.col("batch_id") > segments[-1]["last_batch"]))
+        single = [f"{self.table_path(table)}/{BATCH_COL}={r.batch_id}" for r in loads.select("batch_id").distinct().collect()]
+        merged = [s["path"] for s in segments if s["first_batch"] <= last]
+        if schema is None and table in ANALYTICAL_COLUMNS:
+            schema = analytical_schema(table)
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())]))
+        parts = [reader.parquet(*merged)] if merged else []
+        if single:
+            parts.append(reader.option("basePath", self.table_path(table)).parquet(*single)
+                         .withColumn(BATCH_COL, F.col(BATCH_COL).cast("bigint")))
+        if not parts:
+            return self.scan_all_batches(table, schema).where(F.lit(False))
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return rows.where(F.col(BATCH_COL) <= F.lit(last))
+
+    def merge_loads(self, table: str, target_mb: float = 128, near: tuple[str, ...] = ()) -> int:
+        """Merge the loads since the last merge, and merged files still under half the size; return the loads merged.
+
+        Rows are sorted by load or, with ``near``, so that filters on those columns skip most of the files.
+
+        Large merged files are never written again, so every row is copied a few times at
+        most.  Readers change over when the list of files in use is written, at the end.
+        """
+        last, segments, target = self.last_load(table), self.segments(table), target_mb * 2 ** 20
+        merged_to = segments[-1]["last_batch"] if segments else None
+        if last is None or last["batch_id"] == merged_to:
+            return 0
+        keep = list(segments)
+        while keep and keep[-1]["bytes"] < target / 2:
+            keep.pop()
+        small = segments[len(keep):]
+        rows = self.read_loads(table, int(last["batch_id"]))
+        if keep:
+            rows = rows.where(F.col(BATCH_COL) > keep[-1]["last_batch"])
+        new = self.scan_all_batches(table).where(F.col(BATCH_COL) <= F.lit(int(last["batch_id"])))
+        if segments:
+            new = new.where(F.col(BATCH_COL) > merged_to)
+        found = new.groupBy("_metadata.file_path").agg(F.max("_metadata.file_size").alias("size"), F.min(BATCH_COL).alias("first")).agg(
+            F.sum("size").alias("bytes"), F.min("first").alias("first")).first()
+        total = (found["bytes"] or 0) + sum(s["bytes"] for s in small)
+        first = small[0]["first_batch"] if small else found["first"] or last["batch_id"]
+        version = segments[-1]["version"] + 1 if segments else 1
+        parts = max(1, math.ceil(total / target))
+        path = f"{self.root}/_merged_loads/{table}/{version}"
+        # A load larger than a file is spread by a hash of its rows.
+        columns = [c for c in rows.columns if c != BATCH_COL]
+        order = closeness(rows, list(near)) if near else F.col(BATCH_COL)
+        (rows.select(*columns, BATCH_COL).repartitionByRange(parts, order, F.xxhash64(*columns))
+             .sortWithinPartitions(order, BATCH_COL).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path))
+        size = self.spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size").distinct().agg(
+            F.sum("file_size")).first()[0]
+        used = [(version, s["path"], s["first_batch"], s["last_batch"], s["bytes"]) for s in keep]
+        used.append((version, path, int(first), int(last["batch_id"]), int(size or 0)))
+        self.spark.createDataFrame(used, SEGMENT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_segments/{table}")
+        loads = self.loads().where(F.col("target") == table)
+        return (loads if merged_to is None else loads.where(F.col("batch_id") > merged_to)).count()
+
     def scan(self, table: str, schema: T.StructType | None = None, with_batch: bool = False) -> DataFrame:
         """Current rows of ``table``: only batches whose load was recorded.
 
@@ -141,11 +224,10 @@ class Lake:
         a single ``_batch_id <= n`` predicate, which prunes partitions.
         """
         last = self.last_load(table)
-        df = self.scan_all_batches(table, schema)
         if last is None:
-            df = df.where(F.lit(False))
+            df = self.scan_all_batches(table, schema).where(F.lit(False))
         else:
-            df = df.where(F.col(BATCH_COL) <= F.lit(int(last["batch_id"])))
+            df = self.read_loads(table, int(last["batch_id"]), schema)
         return df if with_batch else df.drop(BATCH_COL)
 
     def as_of(self, table: str, ts: dt.datetime, schema: T.StructType | None = None) -> DataFrame:
@@ -154,7 +236,7 @@ class Lake:
         last = loads.agg(F.max("batch_id")).first()[0]
         if last is None:
             raise ValueError(f"{table} had no load at or before {ts}")
-        return self.scan_all_batches(table, schema).where(F.col(BATCH_COL) <= F.lit(int(last))).drop(BATCH_COL)
+        return self.read_loads(table, int(last), schema).drop(BATCH_COL)
 
 
 def create_tables(spark: SparkSession, lake_root: str, namespace: str = "bank") -> DataFrame:
