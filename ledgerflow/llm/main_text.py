@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -27,7 +28,9 @@ from pyspark.sql import functions as F
 from ledgerflow.session import materialize
 
 RUN = 8
-_PARTS = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+PROSE = 20  # blanks in a block that is no menu item
+WRAPPED = 0.1  # of a page's text: with less outside, the largest part set aside is the page itself
+_PARTS = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>=]++|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*+)>|<[!?][^>]*>", re.S)
 _RAW = {name: re.compile(rf"</{name}\b[^>]*>", re.I) for name in ("script", "style", "textarea", "noscript", "template")}
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
                     "small span strike strong sub sup time tt u var wbr".split())
@@ -39,12 +42,16 @@ _ASIDE_NAME = re.compile(
     r"header|footer|side-?bar|comments?|replies|cookies?|notice|consent|newsletter|subscribe|share|social|related|promo|popup)(?![a-z])")
 
 
-def page_blocks(page: str) -> tuple[bool, list[str], list[str]]:
+def page_blocks(page: str, wrappers: frozenset[int] | range = frozenset()) -> tuple[bool, list[str], list[str]]:
     """Whether the page marks an article, the blocks of the text, and the blocks that markup sets aside.
 
-    Without a marked article, the text is everything that is not set aside.
+    Without a marked article, the text is everything that is not set aside.  Where that
+    leaves next to nothing, the element that holds most of the page is no menu or form but
+    a wrapper around the article, or was never closed: the page is read again without heeding
+    its name.  ``wrappers`` are the places of such elements; after a few, no names count.
     """
     kept, loose, aside = [], [], []
+    opened, held, marks, hidden = 0, Counter(), False, False
     article, skipped, depth, parts, at = 0, "", 0, [], 0
 
     def close() -> None:
@@ -53,6 +60,7 @@ def page_blocks(page: str) -> tuple[bool, list[str], list[str]]:
             parts.clear()
             if text:
                 (aside if skipped else kept if article else loose).append(text)
+                held[opened if skipped else -1] += len(text)
 
     while match := _PARTS.search(page, at):
         parts.append(page[at:match.start()])
@@ -65,25 +73,39 @@ def page_blocks(page: str) -> tuple[bool, list[str], list[str]]:
             at = end.end() if end else len(page)
             close()
             continue
-        marked = not closing and name not in _VOID and not skipped and (
+        marked = not closing and name not in _VOID and not skipped and match.start() not in wrappers and (
             name in _ASIDE or name not in ("html", "body") and _ASIDE_NAME.search(match[3]))
         if name not in _INLINE or marked or name == skipped:
             close()
         elif name == "br":
             parts.append(" ")
         if skipped:
+            hidden |= name in ("article", "main")
             depth += (name == skipped) * (-1 if closing else 1)
             if depth == 0 or name in ("p", "li") and name == skipped:
                 skipped, depth = "", 0
         elif marked:
-            skipped, depth = name, 1
+            skipped, depth, opened = name, 1, match.start()
         elif name in ("article", "main"):
-            article = max(0, article + (-1 if closing else 1))
+            article, marks = max(0, article + (-1 if closing else 1)), True
     parts.append(page[at:])
     close()
+    if not marks and held[-1] < WRAPPED * held.total() and (hidden or any(b.count(" ") >= PROSE for b in aside)):
+        return page_blocks(page, wrappers | {max(held, key=held.get)} if len(wrappers) < 3 else range(len(page)))
     return bool(kept), kept or loose, aside + (loose if kept else [])
 
 
+def story(blocks: list[str]) -> int:
+    """A hash of the longest blocks that make up half of a text: equal for pages that differ in a line or two."""
+    longest, left = [], sum(map(len, blocks)) / 2
+    for block in sorted(blocks, key=lambda b: (-len(b), b)):
+        if left <= 0:
+            break
+        longest.append(block)
+        left -= len(block)
+    return xxhash.xxh3_64_intdigest("\n".join(longest)) - (1 << 63)
+
+
 def suffix_beginnings(tokens: list[str]) -> list[int]:
     """A hash of the first ``RUN`` tokens of each suffix that has as many."""
     return [xxhash.xxh3_64_intdigest("\n".join(tokens[i:i + RUN])) - (1 << 63) for i in range(len(tokens) - RUN + 1)]
@@ -117,26 +139,28 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks, beginnings, own = [], [], []
+            blocks, beginnings, own, stories = [], [], [], []
             for page in batch["html"].to_pylist():
                 marked, text, aside = page_blocks(page or "")
                 blocks.append(text)
+                stories.append(story(text))
                 own.append([] if marked else suffix_beginnings(" ".join(text).split(" ")))
                 beginnings.append(own[-1] + suffix_beginnings(" ".join(aside).split(" ")))
             yield pa.RecordBatch.from_arrays(
                 [batch["page_id"], batch["url"], pa.array(blocks, pa.list_(pa.string())), pa.array(own, pa.list_(pa.int64())),
-                 pa.array(beginnings, pa.list_(pa.int64()))], ["page_id", "url", "blocks", "own", "beginnings"])
+                 pa.array(beginnings, pa.list_(pa.int64())), pa.array(stories, pa.int64())],
+                ["page_id", "url", "blocks", "own", "beginnings", "story"])
 
     parsed = materialize(
         pages.select("page_id", "url", "html")
-        .mapInArrow(parse, "page_id bigint, url string, blocks array<string>, own array<bigint>, beginnings array<bigint>")
+        .mapInArrow(parse, "page_id bigint, url string, blocks array<string>, own array<bigint>, beginnings array<bigint>, story bigint")
         .withColumn("host", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^\w+://([^/:?#]+)", 1))), "page-blocks")
-    page = F.xxhash64("host", "blocks")  # an article at several addresses is one page, so its copies are no evidence
     repeated = materialize(
-        parsed.where("host <> ''").select("host", page.alias("page"), F.explode("beginnings").alias("begins"))
+        # Pages with one story, such as an article at several addresses, are one page: what they share is no boilerplate.
+        parsed.where("host <> ''").select("host", F.col("story").alias("page"), F.explode("beginnings").alias("begins"))
         .groupBy("host", "begins").agg(F.min("page").alias("a"), F.max("page").alias("b")).where("a < b")
         .select("host", "begins"), "repeated-runs")
-    unmarked = parsed.where(F.size("own") > 0).withColumn("page", page)
+    unmarked = parsed.where(F.size("own") > 0).withColumn("page", F.xxhash64("host", "blocks"))
     covered = (unmarked.dropDuplicates(["page"]).select("host", "page", F.posexplode("own").alias("at", "begins"))
                .join(repeated, ["host", "begins"]).groupBy("page").agg(F.collect_set("at").alias("covered")))
 

@@ -4,8 +4,9 @@ Exact shapes (email, ip, card, phone) always count.  Looser candidates, such as
 phone number or an address written with "(at)", are judged: a regular expression, a
 gazetteer of endings and number ranges, the layout and the words before the span each
 vote or abstain.  Expectation maximisation estimates how reliable each labeler is from
-how they agree, and its posteriors train a logistic span classifier that has the last
-word on candidates.
+how they agree, and its posteriors train a logistic span classifier.  It also sees what
+no labeler looks at, the number of digits and of their groups, and has the last word on
+candidates.  A number that fails the checksum of cards is no candidate for one.
 
 The texts are read once.  Both models are fitted on counts of vote and feature
 patterns over all documents, of which there are a few thousand at most.
@@ -14,7 +15,9 @@ patterns over all documents, of which there are a few thousand at most.
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -49,6 +52,8 @@ CUES = {
     "phone": regex.compile(r"(?i)\b(?:phone|tel|call|mobile|fax|telefon|teléfono|téléphone)\b"),
 }
 LABELERS = ("shape", "gazetteer", "layout", "context")
+SIZES = ("digits", "groups")  # what the classifier sees besides the votes
+MOST_DIGITS, MOST_GROUPS = 19, 5
 
 
 def luhn(digits: str) -> bool:
@@ -67,7 +72,7 @@ def holds(kind: str, found: str) -> bool:
 
 
 def votes(kind: str, found: str, before: str, exact: bool) -> tuple[int, ...]:
-    """Of each labeler: 1 for personal data, -1 against, 0 for no opinion."""
+    """Of each labeler: 1 for personal data, -1 against, 0 for no opinion; then the sizes."""
     digits = "".join(c for c in found if "0" <= c <= "9")
     known = {"email": found.rstrip(")]").rpartition(".")[2].strip().lower() in ENDINGS,
              "ip": not found.startswith(("0.", "127.", "255.")), "card": digits.startswith(ISSUERS),
@@ -75,21 +80,26 @@ def votes(kind: str, found: str, before: str, exact: bool) -> tuple[int, ...]:
     groups = regex.findall("[0-9]+", found)
     laid = {"email": " " not in found, "ip": len(found) >= 8, "card": len(groups) == 1 or {len(g) for g in groups[:-1]} == {4},
             "phone": len(groups[-1]) == 4 if groups else False}[kind]
-    return (1 if exact else -1, 1 if known else -1, 1 if laid else -1, 1 if CUES[kind].search(before) else 0)
+    return (1 if exact else 0, 1 if known else -1, 1 if laid else -1, 1 if CUES[kind].search(before) else 0,
+            min(len(digits), MOST_DIGITS), min(len(groups), MOST_GROUPS))
 
 
 def find_spans(text: str) -> list[tuple[int, int, int, bool, tuple[int, ...]]]:
     """Kind (by place in ``KINDS``), start, end, whether exact, and votes: exact spans and candidates beside them."""
     exact = [(k, m.start(), m.end()) for k, kind in enumerate(KINDS) if kind != "email" or "@" in text
              for m in EXACT[kind].finditer(text) if holds(kind, m[0])]
-    taken = sorted((a, b) for _, a, b in exact)
-    loose = [(KINDS.index(kind), m.start(), m.end()) for kind, pattern in LOOSE.items()
-             if kind != "email" or "at)" in text or "at]" in text for m in pattern.finditer(text)]
     spans = [(*s, True) for s in exact]
-    for k, a, b in loose:
-        if not any(x < b and a < y for x, y in taken):
-            taken.append((a, b))
-            spans.append((k, a, b, False))
+    for kind, pattern in LOOSE.items():
+        if kind == "email" and "at)" not in text and "at]" not in text:
+            continue
+        taken = sorted((a, b) for _, a, b, _ in spans)
+        starts, ends = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
+        for m in pattern.finditer(text):
+            if kind == "card" and not luhn(regex.sub("[^0-9]", "", m[0])):
+                continue
+            before = bisect_left(starts, m.end())  # spans that begin before this one ends
+            if not before or ends[before - 1] <= m.start():
+                spans.append((KINDS.index(kind), m.start(), m.end(), False))
     return [(k, a, b, e, votes(KINDS[k], text[a:b], text[max(0, a - 40):a], e)) for k, a, b, e in sorted(spans)]
 
 
@@ -113,10 +123,11 @@ def labeler_posteriors(patterns: pd.DataFrame, rounds: int = 50) -> np.ndarray:
 
 
 def design(patterns: pd.DataFrame) -> np.ndarray:
-    """Features of the span classifier: kind, and each labeler's answer for and against."""
+    """Features of the span classifier: kind, each labeler's answer for and against, and the sizes for each kind."""
     kinds = patterns["kind"].to_numpy()[:, None] == np.arange(len(KINDS))
     v = patterns[list(LABELERS)].to_numpy()
-    return np.hstack([kinds, v > 0, v < 0]).astype(float)
+    sizes = patterns[list(SIZES)].to_numpy() / (MOST_DIGITS, MOST_GROUPS)
+    return np.hstack([kinds, v > 0, v < 0, *(kinds * sizes[:, [i]] for i in range(len(SIZES)))]).astype(float)
 
 
 def fit_classifier(patterns: pd.DataFrame, truth: np.ndarray, steps: int = 25) -> np.ndarray:
@@ -137,7 +148,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     commas) and spans (the same for all spans, as text).  Offsets are code points.  A null
     text is an empty one, and repeated rows each give a row.
     """
-    fields = ["kind", "start", "end", "exact", *LABELERS]
+    fields = ["kind", "start", "end", "exact", *LABELERS, *SIZES]
     span = pa.struct([(f, pa.bool_() if f == "exact" else pa.int64()) for f in fields])
     sql = "array<struct<" + ",".join(f"{f}:{'boolean' if f == 'exact' else 'bigint'}" for f in fields) + ">>"
     digit_or_at = regex.compile(rb"[0-9@]|[(\[]at[)\]]")
@@ -151,7 +162,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(rows, pa.list_(span))], ["doc_id", "found"])
 
     found = materialize(docs.select("doc_id", "text").mapInArrow(search, f"doc_id bigint, found {sql}"), "span-votes")
-    patterns = (found.select(F.explode("found").alias("s")).groupBy("s.kind", *[f"s.{x}" for x in LABELERS])
+    patterns = (found.select(F.explode("found").alias("s")).groupBy("s.kind", *[f"s.{x}" for x in (*LABELERS, *SIZES)])
                 .agg(F.count("*").alias("n")).toPandas())
     weights = fit_classifier(patterns, labeler_posteriors(patterns)) if len(patterns) else None
 

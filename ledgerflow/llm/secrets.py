@@ -19,11 +19,12 @@ SHAPES = (
     ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
-#: Unbroken strings with a digit, as random keys have and long words have not.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+#: Unbroken strings.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
-#: Character classes, most special first, with the entropy in bits that a window of 20 must exceed.
-CLASSES = ((r"^[0-9_=-]*$", 9.0), (r"^[0-9a-fA-F-]*$", 3.0), (r"^[a-z0-9_-]*$|^[A-Z0-9_-]*$", 3.5), (r"", 3.7))
+#: Character classes, most special first, with the entropy in bits that a window of 20 must exceed.  No window of 20 has
+#: more than 4.33; without digits the limit is near it, as long words and paths reach 4.
+CLASSES = ((r"^[0-9_=-]*$", 3.05), (r"^[0-9a-fA-F-]*$", 3.0), (r"^[^0-9]*$", 4.05), (r"^[a-z0-9_-]*$|^[A-Z0-9_-]*$", 3.5), (r"", 3.7))
 #: Not secret: identifiers in the 8-4-4-4-12 form, counting sequences, and placeholders.
 ALLOWED = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|0123456789|abcdefghij|example|placeholder|x{8}"
 

@@ -1,6 +1,7 @@
 """Pages, archives and conversations; all of them are made up for the tests."""
 
 import hashlib
+import random
 from collections import defaultdict
 
 from ledgerflow.llm import chat, fixity, main_text
@@ -35,6 +36,40 @@ def test_two_addresses_of_an_unmarked_article_keep_it(rows):
     assert {r.page_id: r.text for r in got} == {1: story(1), 2: story(1), 3: story(3)}
 
 
+def test_copies_that_differ_in_a_line_keep_their_article(rows):
+    story = " ".join(f"w{k}" for k in range(40))
+    page = lambda last: f"<div>{story}</div><div>{last}</div>"
+    pages = [(1, "http://a.example/1", page("printed on Monday")), (2, "http://a.example/2", page("printed on Tuesday"))]
+    got = {r.page_id: r.text for r in main_text.main_text(rows(pages, PAGES, "story")).collect()}
+    assert got == {1: f"{story}\n\nprinted on Monday", 2: f"{story}\n\nprinted on Tuesday"}
+
+
+def test_wrappers_with_misleading_names_keep_the_page():
+    text = " ".join(f"w{k}" for k in range(40))
+    for page in (f"<div class='page has-sidebar'><p>{text}</p><div class=sidebar>no</div></div>", f"<form><nav>no</nav><p>{text}</p></form>",
+                 f"<form><div class=menu>no</div><article><p>{text}</p></article></form>", f"<nav><p>{text}</p>",
+                 f"<p title=don't>{text}</p><p class='a>b'></p>", "<form>" * 50 + f"<p>{text}</p>"):
+        assert main_text.page_blocks(page)[1] == [text], page
+    for page in ("<nav>Home News Sport</nav>", f"<article></article><div class=comments>{text}</div>", "<footer>all</footer>"):
+        assert main_text.page_blocks(page)[1] == [], page
+
+
+def test_repeated_runs_equal_a_search_through_all_pages(rows):
+    rng = random.Random(8)
+    lines = [" ".join(rng.choice("abcdefgh") * 3 + str(rng.randrange(50)) for _ in range(12)) for _ in range(6)]
+    pages = []
+    for i in range(40):
+        blocks = [" ".join(f"p{i}b{b}w{k}" for k in range(30)) for b in range(3)] + rng.sample(lines, 3)
+        rng.shuffle(blocks)
+        pages.append((i, f"http://h{i % 3}.example/{i}", blocks))
+    got = main_text.main_text(rows([(i, u, "".join(f"<p>{b}</p>" for b in blocks)) for i, u, blocks in pages], PAGES)).collect()
+
+    def elsewhere(i, url, block):
+        return any(j != i and u.split("/")[2] == url.split("/")[2] and block in other for j, u, other in pages)
+
+    assert {r.page_id: r.text for r in got} == {i: "\n\n".join(b for b in blocks if not elsewhere(i, u, b)) for i, u, blocks in pages}
+
+
 def test_damage_is_found_by_descending(rows):
     schema = "archive string, record_id long, content string"
     data = [(f"f{i % 3}", i, f"record {i} " * 50) for i in range(300)] + [("f9", 1, None), (None, 1, ""), ("f9", 2, "same"), ("f9", 2, "same")]
