@@ -128,6 +128,17 @@ def vocabularies(blocks: DataFrame) -> DataFrame:
     return blocks.select("block", F.explode("shards").alias("s")).select("block", "s.shard", "s.words", "s.counts")
 
 
+def decode_block(row: dict, parts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """A block's flags, where its documents start and end, their slots, and ``parts`` (an array for each shard) by slot."""
+    order = np.argsort(unpack(row["shard_of"]), kind="stable")
+    by_shard = np.concatenate(parts) if parts else np.empty(0)
+    answer = np.empty_like(by_shard)
+    answer[order] = by_shard
+    ends = unpack(row["ends"])
+    starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+    return np.frombuffer(row["flags"], np.uint8).astype(bool), starts, ends, unpack(row["slots"]), answer
+
+
 def answer_documents(blocks: DataFrame, answers: DataFrame, read: Callable[[object], np.ndarray],
                      finish: Callable, schema: str) -> DataFrame:
     """Bring the shards' answers back to their blocks and finish each document.
@@ -141,14 +152,8 @@ def answer_documents(blocks: DataFrame, answers: DataFrame, read: Callable[[obje
         parts = [read(x) for x in right.sort_by("shard")["answer"].to_pylist()]
         out = []
         for row in left.to_pylist():
-            order = np.argsort(unpack(row["shard_of"]), kind="stable")
-            by_shard = np.concatenate(parts) if parts else np.empty(0)
-            answer = np.empty_like(by_shard)
-            answer[order] = by_shard
-            ends = unpack(row["ends"])
-            starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-            out.append(finish(row["doc_ids"], np.frombuffer(row["flags"], np.uint8).astype(bool), starts, ends,
-                              unpack(row["slots"]), answer))
+            flags, starts, ends, slots, answer = decode_block(row, parts)
+            out.append(finish(row["doc_ids"], flags, starts, ends, slots, answer))
         return pa.concat_tables([pa.table(x) for x in out])
 
     texts = blocks.select("block", "doc_ids", "flags", "ends", "slots", "shard_of")
