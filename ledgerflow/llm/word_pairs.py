@@ -40,7 +40,17 @@ def unsqueeze(data: bytes, kind) -> np.ndarray:
 
 
 def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return (before.astype(np.uint64) << np.uint64(32) | word.astype(np.uint64)) * np.uint64(_MIX)
+    keys = before.astype(np.uint64)
+    keys <<= np.uint64(32)
+    keys |= word
+    keys *= np.uint64(_MIX)
+    return keys
+
+
+def distinct(keys: np.ndarray) -> np.ndarray:
+    """The distinct keys in order; sorts the array it is given."""
+    keys.sort()
+    return keys[np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)]]
 
 
 def split_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,15 +92,17 @@ class PairRestaurants:
         parent) by slot, and ``own`` the customers less discounts of the block's pairs.
         """
         keys, known = block_keys(slots, words["id"], words["count"])
-        pairs = np.unique(keys[known])
+        pairs = distinct(keys[known])
+        share, chance, customers = (np.ascontiguousarray(words[name]) for name in ("share", "chance", "count"))
+        before = np.roll(slots, 1)
         out = np.empty(len(slots))
         for lo in range(0, len(slots), PART_TOKENS):
             part = slice(lo, lo + PART_TOKENS)
-            before = words[np.roll(slots, 1)[part]]
-            out[part] = before["share"].astype(float) * words["chance"][slots[part]]
+            out[part] = share[before[part]].astype(float) * chance[slots[part]]
             seen = np.flatnonzero(known[part])
+            seen = seen[np.argsort(keys[part][seen])]  # looked up in order, which is much faster
             out[lo + seen] += (own[np.searchsorted(pairs, keys[part][seen])]
-                               / (self.strength + before["count"][seen]))
+                               / (self.strength + customers[before[part][seen]]))
         return out
 
     def seat(self, blocks: DataFrame, numbered: DataFrame, shards: int, tokens: int, known: int,
@@ -111,7 +123,7 @@ class PairRestaurants:
             for row in left.to_pylist():
                 flags, starts, ends, slots, words = decode_block(row, parts)
                 keys, seen = block_keys(slots, words["id"], words["count"])
-                pairs = np.unique(keys[seen])
+                pairs = distinct(keys[seen])
                 learned = np.sort(keys[seen & np.repeat(flags, ends - starts)])
                 counts = np.searchsorted(learned, pairs, "right") - np.searchsorted(learned, pairs)
                 by_id = np.sort(words, order="id")
