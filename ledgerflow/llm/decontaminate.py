@@ -5,8 +5,8 @@ others, so a passage with substituted words still shares seeds with the original
 seeds of the benchmark are hashed once and joined with those of every document
 position.  Around each common seed the two texts are compared token by token.
 
-The benchmark goes to the tasks in blocks of bounded size.  A larger one takes more
-passes over the documents, not more memory.
+The benchmark goes to the tasks in blocks whose index has a bounded size.  A larger one
+takes more passes over the documents, not more memory.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from ledgerflow.llm.minhash import WordHashes
 #: The last three meet every stretch of 15 tokens with three substituted.
 MASKS = ("11101100111", "1101101011011", "111001011001011", "1110111", "11010001011", "11101011")
 LEAST_EQUAL = 12
-BLOCK_BYTES = 32 << 20
+INDEX_BYTES = 128 << 20  # of the index that each task holds
+TOKEN_BYTES = 8 + 8 * len(MASKS)  # in the index: its hash, and a seed with its position for each mask
 _PLAIN = bytes(32 if chr(b) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else b for b in range(256))
 
 
@@ -64,49 +65,62 @@ def best_overlap(same: np.ndarray, least: int = 0) -> tuple[int, int, int]:
 
 
 class _Seeds:
-    """The seeds of a block of benchmark items, sorted by hash for each mask."""
+    """The seeds of a block of benchmark items, sorted by hash for each mask.
+
+    Half of a seed's hash is kept.  The few positions that meet by chance are told
+    apart when the texts are compared.
+    """
 
     def __init__(self, items: list[tuple[int | None, bytes]]):
         hashes = WordHashes()
-        self.items = [(i, t) for i, t in ((i, tokens(text, hashes)) for i, text in items) if len(t)]
+        found = [(i, t) for i, t in ((i, tokens(text, hashes)) for i, text in items) if len(t)]
+        self.ids = [i for i, _ in found]
+        self.starts = np.cumsum([0] + [len(t) for _, t in found])
+        self.tokens = np.concatenate([np.empty(0, np.uint64)] + [t for _, t in found])
         by_mask = defaultdict(list)
-        for at, (_, t) in enumerate(self.items):
+        for start, (_, t) in zip(self.starts.tolist(), found):
             for mask in {m[:len(t)] for m in MASKS}:  # an item shorter than a mask is met by the part that fits
-                h = seeds(t, mask)
-                by_mask[mask].append((h, np.full(len(h), at), np.arange(len(h))))
+                h = seeds(t, mask) >> np.uint64(32)
+                by_mask[mask].append((h.astype(np.uint32), np.arange(start, start + len(h), dtype=np.uint32)))
+        del found
         self.by_mask = {}
-        for mask, parts in by_mask.items():
-            h, item, position = (np.concatenate(x) for x in zip(*parts))
+        for mask in list(by_mask):
+            h, position = (np.concatenate(x) for x in zip(*by_mask.pop(mask)))
             order = np.argsort(h, kind="stable")
             likely = np.zeros(1 << 20, bool)
-            likely[h >> np.uint64(44)] = True
-            self.by_mask[mask] = h[order], item[order], position[order], likely
+            likely[h >> np.uint32(12)] = True
+            self.by_mask[mask] = h[order], position[order], likely
+
+    def item(self, at: int) -> np.ndarray:
+        return self.tokens[self.starts[at]:self.starts[at + 1]]
 
     def hits(self, document: np.ndarray) -> set[tuple[int, int]]:
         """(item, where the item would begin in the document) for every common seed."""
         out = set()
-        for mask, (h, item, position, likely) in self.by_mask.items():
-            own = seeds(document, mask)
-            at = np.flatnonzero(likely[own >> np.uint64(44)])
+        for mask, (h, position, likely) in self.by_mask.items():
+            own = (seeds(document, mask) >> np.uint64(32)).astype(np.uint32)
+            at = np.flatnonzero(likely[own >> np.uint32(12)])
             low, high = np.searchsorted(h, own[at]), np.searchsorted(h, own[at], "right")
             for p, a, b in zip(at[high > low].tolist(), low[high > low].tolist(), high[high > low].tolist()):
-                out.update(zip(item[a:b].tolist(), (p - position[a:b]).tolist()))
+                there = position[a:b].astype(np.int64)
+                item = np.searchsorted(self.starts, there, "right") - 1
+                out.update(zip(item.tolist(), (p - there + self.starts[item]).tolist()))
         return out
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, least_equal: int = LEAST_EQUAL,
-                 block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                 index_bytes: int = INDEX_BYTES) -> DataFrame:
     """Every row of ``docs`` (doc_id, text) that holds a passage of a ``benchmark`` item (item_id, text).
 
     A passage counts when at least ``least_equal`` tokens, or all of a shorter item, agree
     in order and at most a fifth of the tokens between them are substituted.  Returns a
     row for each document and item: doc_id, item_id, start and end (tokens of the
-    document), n_equal and n_item_tokens, which tells very short items apart.  Null and empty texts match nothing, an empty
-    benchmark gives no rows, repeated documents and repeated items each give their rows,
-    and other columns are ignored.
+    document), n_equal and n_item_tokens, which tells very short items apart.  Null and
+    empty texts match nothing, an empty benchmark gives no rows, repeated documents and
+    repeated items each give their rows, and other columns are ignored.
     """
-    size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-size // block_bytes) or 1
+    words = benchmark.agg(F.sum(F.regexp_count("text", F.lit(r"[^\s\p{Punct}]+")))).first()[0] or 0
+    blocks = -(-words * TOKEN_BYTES // index_bytes) or 1
 
     def scan(block: int) -> DataFrame:
         rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).select("item_id", "text").collect()
@@ -119,14 +133,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_equal: int = LEAST
                 for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
                     document, best = tokens(text or b"", hashes), {}
                     for item, begin in index.hits(document):
-                        item_id, own = index.items[item]
+                        own = index.item(item)
                         cut = max(0, -begin)
                         there = document[begin + cut:begin + len(own)]
                         least = min(least_equal, len(own))
                         start, end, equal = best_overlap(own[cut:cut + len(there)] == there, least)
                         if equal >= least:
                             best[item] = max(best.get(item, (0,)), (equal, begin + cut + start, begin + cut + end))
-                    out += [(doc_id, index.items[i][0], a, b, n, len(index.items[i][1]))
+                    out += [(doc_id, index.ids[i], a, b, n, len(index.item(i)))
                             for i, (n, a, b) in sorted(best.items())]
                 columns = list(zip(*out)) or [[]] * 6
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
