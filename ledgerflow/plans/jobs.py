@@ -13,10 +13,11 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import audit, codes, conform, dashboards, governance, joins, keys, spikes, synth
+from ledgerflow.operators import audit, codes, conform, dashboards, governance, joins, keys, payers, spikes, synth
 from ledgerflow.operators.feed_records import validated_feed
 from ledgerflow.operators.key_ranges import key_ranges
-from ledgerflow.plans import compaction, credit, ingest, model, releases, sharing, totals
+from ledgerflow.plans import account_history as versions
+from ledgerflow.plans import compaction, credit, explain, ingest, model, releases, sharing, totals, trials
 from ledgerflow.schemas import SOURCE_TRANSACTIONS
 from ledgerflow.session import run_dir, shared_dir
 from ledgerflow.sources import feed as feed_io
@@ -500,6 +501,21 @@ def score_drift(spark, tables_dir):
     return model.score_drift(fitted, t.transactions, t.customers, info["offset"])
 
 
+def explain_scores(spark, tables_dir, baseline: dict[str, float] | None = None):
+    """What each feature added to the score of every transaction that the model calls fraud."""
+    fitted, info = _model(spark, tables_dir)
+    t = _t(spark, tables_dir)
+    return explain.explain_scores(fitted, model.training_features(t.transactions, t.customers, info["offset"]), baseline)
+
+
+def test_model_on_branch(spark, tables_dir, branch: str = "dev_test"):
+    """The fraud model's decisions on a branch of the transactions, compared with production per city."""
+    fitted, info = _model(spark, tables_dir)
+    t, root = _t(spark, tables_dir), run_dir(spark, "model-trial")
+    trials.decide_on_branch(fitted, t.transactions, t.customers, info["offset"], root, branch)
+    return trials.compare_flagged(t.transactions, root, branch)
+
+
 def score_decision(spark, tables_dir):
     return model.score_decision(_t(spark, tables_dir).transactions)
 
@@ -509,6 +525,20 @@ def score_requests_batch(spark, tables_dir):
     return model.score_requests(fitted, _t(spark, tables_dir).score_requests)
 
 
+# Histories
+
+def payer_history(spark, tables_dir):
+    return payers.payer_history(_t(spark, tables_dir).transactions)
+
+
+def account_history(spark, tables_dir):
+    """Every version of each account: the accounts table first, then all edits, whatever their branch."""
+    t, lake = _t(spark, tables_dir), Lake(spark, run_dir(spark, "account-history"))
+    versions.start_history(lake, t.accounts)
+    versions.add_changes(lake, t.branch_edits)
+    return versions.account_periods(lake)
+
+
 # Streaming
 
 def _table_stream(tables_dir: str, name: str) -> str:

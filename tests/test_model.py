@@ -1,13 +1,14 @@
 """The fraud model: split, report, decision wording, bounds on held-out rows, save and load."""
 
 import datetime as dt
+import itertools
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import EmptyInputError
-from ledgerflow.plans import model
+from ledgerflow.plans import explain, model, trials
 
 
 @pytest.fixture(scope="module")
@@ -132,3 +133,50 @@ def test_score_drift_matches_row_scores(spark, trained, mid_dir):
         d = drift[day]
         assert d.scored_count == n
         assert d.predicted_share == pytest.approx(p / n) and d.flagged_share == pytest.approx(f / n)
+
+
+def test_contributions_are_means_over_all_orders(spark, trained):
+    fitted, _, _ = trained
+    rows = spark.createDataFrame([(1, 25000.0, 30, 5000.0, 3), (2, 30000.0, 45, 25000.0, 12), (3, 20.0, 45, 25000.0, 12)],
+                                 "tx_id int, amount double, age int, credit_limit double, tx_hour int")
+    got = {r.tx_id: r for r in explain.explain_scores(fitted, rows).collect()}
+    assert set(got) == {1, 2}, "only transactions called fraud are explained"
+    usual, own = list(explain.BASELINE.values()), [25000.0, 30, 5000.0, 3]
+    mixtures = [(k, *[float(own[i] if k >> i & 1 else usual[i]) for i in range(4)]) for k in range(16)]
+    p = {r.k: r.fraud_probability for r in model.score(fitted, spark.createDataFrame(
+        mixtures, "k int, amount double, age double, credit_limit double, tx_hour double")).collect()}
+    want = [0.0] * 4
+    for order in itertools.permutations(range(4)):
+        changed = 0
+        for i in order:
+            want[i] += (p[changed | 1 << i] - p[changed]) / 24
+            changed |= 1 << i
+    assert [got[1][f"{f}_contribution"] for f in model.FEATURES] == pytest.approx(want, abs=1e-12)
+    assert got[1].fraud_probability == p[15] and got[1].baseline_probability == p[0]
+    # a feature equal to the baseline's adds exactly nothing
+    assert [got[2][f"{f}_contribution"] for f in ("age", "credit_limit", "tx_hour")] == [0, 0, 0]
+    assert got[2].top_feature == "amount"
+
+
+def test_a_trial_leaves_main_as_it_is(spark, trained, mid_dir, scratch):
+    fitted, info, _ = trained
+    tx = spark.read.parquet(f"{mid_dir}/bank_transactions.parquet")
+    cust = spark.read.parquet(f"{mid_dir}/bank_customers.parquet")
+    for _ in range(2):  # a repeated trial replaces its decisions
+        trials.decide_on_branch(fitted, tx, cust, info["offset"], scratch, "trial")
+    with pytest.raises(ValueError):
+        trials.decide_on_branch(fitted, tx, cust, info["offset"], scratch, "main")
+    assert trials.transactions_on(tx, scratch).exceptAll(tx).isEmpty()
+    scores = {r.tx_id: r.prediction for r in model.score(
+        fitted, model.training_features(tx, cust, info["offset"])).select("tx_id", "prediction").collect()}
+    want = {}
+    for r in tx.collect():
+        if None in (r.user_id, r.merchant_id, r.amount, r.tx_time, r.status):
+            continue
+        main = r.status == "FLAGGED"
+        branch = scores[r.tx_id] == 1 if r.tx_id in scores else main
+        counts = want.setdefault(r.location, [0] * 5)
+        for i, x in enumerate((True, main, branch, branch and not main, main and not branch)):
+            counts[i] += x
+    got = {r.city: list(r[1:]) for r in trials.compare_flagged(tx, scratch, "trial").collect()}
+    assert got == want
