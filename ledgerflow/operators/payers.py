@@ -24,7 +24,7 @@ from ledgerflow.session import materialize
 DAY_BEGINS, HOUR_BEGINS, PAYMENT = 0, 1, 2
 
 _TOTALS = ("part int, tx_id bigint, kind int, user_id bigint, at bigint, amount bigint, n bigint, total bigint, "
-           "last_user bigint, last_at bigint")
+           "seconds bigint")
 
 
 def _events(landed: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def _events(landed: DataFrame) -> DataFrame:
 
 
 def _totals_so_far(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add, within a range: payments before each event, their sum in cents, and payer and time of the last one."""
+    """Add, within a range: payments before each event, their sum in cents, and the time since the payer's last."""
     n = total = 0
     last_user = last_at = None
     for batch in batches:
@@ -57,13 +57,13 @@ def _totals_so_far(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         # Position of the last payment before each event; -1 where it lies in an earlier batch.
         newest = np.maximum.accumulate(np.where(paid, np.arange(len(user)), -1))
         before = np.concatenate(([-1], newest[:-1]))
-        none_yet = (before < 0) & (last_user is None)
         users = np.where(before < 0, last_user or 0, user[before])
         times = np.where(before < 0, last_at or 0, at[before])
+        unknown = ~paid | (users != user) | ((before < 0) & (last_user is None))
         yield pa.RecordBatch.from_arrays(
             [batch["part"], batch["tx_id"], batch["kind"], batch["user_id"], pa.array(at), pa.array(amounts),
-             pa.array(counts - paid), pa.array(sums - amounts), pa.array(users, mask=none_yet), pa.array(times, mask=none_yet)],
-            names=["part", "tx_id", "kind", "user_id", "at", "amount", "n", "total", "last_user", "last_at"])
+             pa.array(counts - paid), pa.array(sums - amounts), pa.array((at - times) // 1_000_000, mask=unknown)],
+            names=["part", "tx_id", "kind", "user_id", "at", "amount", "n", "total", "seconds"])
         n, total = int(counts[-1]), int(sums[-1])
         if newest[-1] >= 0:
             last_user, last_at = int(user[newest[-1]]), int(at[newest[-1]])
@@ -89,11 +89,12 @@ def payer_history(tx: DataFrame) -> DataFrame:
     """
     landed = landed_transactions(tx)
     ranges = materialize(_events(landed).mapInArrow(_totals_so_far, _TOTALS), "payer-totals")
-    same_payer = F.coalesce("last_user", "last_before.user_id") == F.col("user_id")
-    gap = F.col("at") - F.coalesce("last_at", "last_before.at")
+    # The first payment of a range may follow one of the same payer in an earlier range.
+    first_follows = (F.col("kind") == PAYMENT) & (F.col("n") == 0) & (F.col("last_before.user_id") == F.col("user_id"))
+    since_earlier_range = F.floor((F.col("at") - F.col("last_before.at")) / F.lit(1_000_000))
     totals = ranges.join(F.broadcast(_earlier_ranges(ranges)), "part").select(
         "tx_id", "kind", (F.col("n") + F.col("n_before")).alias("n"), (F.col("total") + F.col("total_before")).alias("total"),
-        F.when((F.col("kind") == PAYMENT) & same_payer, F.floor(gap / F.lit(1_000_000))).alias("seconds"))
+        F.when(first_follows, since_earlier_range).otherwise(F.col("seconds")).alias("seconds"))
     first_there = (landed.groupBy("user_id", "location").agg(F.min(F.struct("tx_time", "tx_id")).alias("first"))
                    .select("first.tx_id", F.lit(True).alias("first_there")))
 
