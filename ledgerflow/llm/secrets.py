@@ -19,6 +19,10 @@ SHAPES = (
     ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
+#: Found in every text that holds the shape: a name in lower case, or an unbroken string.  One search for these spares most
+#: texts the slower searches for the shapes.
+NAMES = ("passw", "secret", "token", "api")
+UNBROKEN = r"[A-Za-z0-9+/_=-]{20}"
 #: Unbroken strings.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
@@ -52,11 +56,10 @@ def locate(text: Column, pattern: str, group: int, least: int, rank: int, kind:
 
 def highest_entropy(value: Column) -> Column:
     """The highest Shannon entropy, in bits, of any window of ``value`` (ASCII, at least as long as the window)."""
-    codes = F.transform(F.split(value, ""), lambda c: F.ascii(c))
     part = lambda n: F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(F.lit(0.0))
     start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
 
-    def slide(seen: Column, i: Column) -> Column:
+    def slide(codes: Column, seen: Column, i: Column) -> Column:
         enters = codes[i]
         leaves = F.when(i >= WINDOW, codes[i - WINDOW]).otherwise(F.lit(-1))
         more, less = seen["counts"][enters], F.when(i >= WINDOW, seen["counts"][leaves]).otherwise(F.lit(0))
@@ -68,7 +71,10 @@ def highest_entropy(value: Column) -> Column:
         entropy = F.when(i >= WINDOW - 1, F.log2(F.lit(float(WINDOW))) - total / WINDOW).otherwise(F.lit(0.0))
         return F.struct(counts.alias("counts"), total.alias("sum"), F.greatest(seen["best"], entropy).alias("best"))
 
-    return F.aggregate(F.sequence(F.lit(0), F.length(value) - 1), start, slide, lambda seen: seen["best"])
+    # As the only element of an array, the codes are worked out once and not at every step of the window.
+    codes = F.array(F.transform(F.split(value, ""), lambda c: F.ascii(c)))
+    return F.transform(codes, lambda c: F.aggregate(F.sequence(F.lit(0), F.length(value) - 1), start, lambda seen, i: slide(c, seen, i),
+                                                    lambda seen: seen["best"]))[0]
 
 
 def secret_spans(docs: DataFrame) -> DataFrame:
@@ -78,8 +84,19 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     are not reported again as entropy.  A null text is an empty one.
     """
     text = F.coalesce("text", F.lit(""))
-    known = [locate(text, p, group, least, rank, kind) for rank, (kind, p, group, least) in enumerate(SHAPES)]
-    found = docs.withColumns({"_known": F.concat(*known), "_long": locate(text, CANDIDATE, 0, WINDOW, len(SHAPES), "entropy")})
+    lower = F.lower(text)
+    named = lower.contains(NAMES[0])
+    for name in NAMES[1:]:
+        named = named | lower.contains(name)
+    marked = docs.withColumns({"_named": named, "_unbroken": text.rlike(UNBROKEN)})
+
+    def where(possible: str, spans: Column) -> Column:
+        return F.when(F.col(possible), spans).otherwise(F.array().cast(_SPAN))
+
+    known = [where("_named" if kind == "assign" else "_unbroken", locate(text, p, group, least, rank, kind))
+             for rank, (kind, p, group, least) in enumerate(SHAPES)]
+    found = marked.withColumns({"_known": F.concat(*known), "_long": where(
+        "_unbroken", locate(text, CANDIDATE, 0, WINDOW, len(SHAPES), "entropy"))})
 
     def random(span: Column) -> Column:
         value = F.substring("text", (span["start"] + 1).cast("int"), (span["end"] - span["start"]).cast("int"))
@@ -88,7 +105,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
         return new & ~value.rlike(ALLOWED) & (highest_entropy(value) > limit)
 
     return (found.withColumn("secrets", F.array_sort(F.concat("_known", F.filter("_long", random))))
-            .drop("_known", "_long"))
+            .drop("_known", "_long", "_named", "_unbroken"))
 
 
 def secret_digests(docs: DataFrame) -> DataFrame:
