@@ -65,6 +65,18 @@ def test_one_class_training_is_refused(spark):
         model.fit_forest(rows)
 
 
+def test_equal_rows_are_fitted_as_one_row_of_their_weight(spark, monkeypatch):
+    """Made-up rows: many copies of a few combinations count in full, without a training row for each."""
+    seen = []
+    monkeypatch.setattr(model, "materialize", lambda df, label: seen.append(df) or df)
+    rows = spark.range(4000).selectExpr("id as tx_id", "if(id % 4 = 0, 20000D, 50D) as amount", "30 + int(id % 2) as age",
+                                        "5000D as credit_limit", "12 as tx_hour", "int(id % 4 = 0 or id % 100 = 1) as is_fraud")
+    fitted = model.fit_forest(rows, numTrees=5)
+    assert [(df.count(), df.agg(F.sum("n")).first()[0]) for df in seen] == [(4, 4000)]
+    scored = model.score(fitted, rows)
+    assert scored.count() == 4000 and scored.where("prediction <> int(amount > 10000)").isEmpty()
+
+
 def test_held_out_bounds(trained):
     fitted, info, feats = trained
     assert info["offset"] == 1000
