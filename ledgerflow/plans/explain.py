@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.plans.model import FEATURES, score
+from ledgerflow.session import materialize
 
 BASELINE = {"amount": 250, "age": 45, "credit_limit": 25000, "tx_hour": 12}
 
@@ -32,7 +33,7 @@ def explain_scores(model: PipelineModel, rows: DataFrame, baseline: dict[str, fl
             (F.col(f) if changed >> i & 1 else F.lit(usual[f])).cast(types[f]).alias(f) for i, f in enumerate(FEATURES)])
 
     every = range(2 ** len(FEATURES))
-    fraud = score(model, rows).where("prediction = 1")
+    fraud = materialize(score(model, rows).where("prediction = 1").select("tx_id", *FEATURES), "fraud-rows")
     mixed = fraud.select("tx_id", F.explode(F.array(*map(mixture, every))).alias("m")).select("tx_id", "m.*")
     scored = score(model, mixed).groupBy("tx_id").agg(
         *[F.max(F.when(F.col("changed") == k, F.col("fraud_probability"))).alias(f"p{k}") for k in every])
