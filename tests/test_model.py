@@ -115,6 +115,20 @@ def test_save_and_load_give_the_same_scores(spark, trained, scratch):
         model.load_model(spark, f"{scratch}/nothing-here")
 
 
+def test_a_stream_looks_its_scores_up(spark, trained, scratch):
+    fitted, _, feats = trained
+    rows = feats.select("tx_id", *model.FEATURES).limit(500).unionByName(
+        spark.createDataFrame([(-1, None, 40, 5000.0, 3)], "tx_id bigint, amount double, age int, credit_limit double, tx_hour int"))
+    rows.write.parquet(f"{scratch}/landing")
+    landed = spark.read.parquet(f"{scratch}/landing")
+    scored = model.score(fitted, spark.readStream.schema(landed.schema).parquet(f"{scratch}/landing"))
+    assert "rawPrediction" not in scored._jdf.queryExecution().analyzed().toString(), "the trees are walked for every row"
+    scored.writeStream.format("memory").queryName("looked_up").option("checkpointLocation", f"{scratch}/ck").trigger(
+        availableNow=True).start().awaitTermination()
+    got, want = (sorted(map(tuple, df.collect())) for df in (spark.table("looked_up"), model.score(fitted, landed)))
+    assert got == want and len(got) == 501
+
+
 def test_request_refusals(spark, trained):
     fitted, _, _ = trained
     t = dt.datetime(2026, 5, 1)
