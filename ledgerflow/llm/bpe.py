@@ -11,6 +11,7 @@ are cut out before the pattern applies, as the tokenizer does.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain, pairwise
@@ -43,16 +44,27 @@ def special_tokens(tokenizer_json: str) -> list[str]:
     return [t["content"] for t in json.loads(tokenizer_json)["added_tokens"]]
 
 
-def splitter(special: list[str]) -> Callable[[bytes], list[bytes]]:
+@lru_cache(maxsize=1)
+def plain_split() -> re.Pattern:
+    """``SPLIT`` with its character classes written out up to U+FFFF, for the standard library's faster matcher."""
+    plane = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x10000))))
+    letters, digits, spaces = ("".join(f"{re.escape(run[0])}-{re.escape(run[-1])}" for run in regex.findall(kind, plane))
+                               for kind in (r"\p{L}+", r"\p{N}+", r"\s+"))
+    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{digits}]+| ?[^{spaces}{letters}{digits}]+"
+                      f"|[{spaces}]+(?![^{spaces}])|[{spaces}]+")
+
+
+def splitter(special: list[str]) -> Callable[[bytes], list[str]]:
     """A function that cuts a UTF-8 text into the words that are encoded on their own."""
-    first = "|".join(regex.escape(t) for t in sorted(special, key=len, reverse=True))
+    first = "|".join(re.escape(t) for t in sorted(special, key=len, reverse=True))
 
-    def split(text: bytes) -> list[bytes]:
-        words = regex.compile(SPLIT)
-        if not special:
-            return [w.encode() for w in words.findall(text.decode())]
-        return [w.encode() for part in regex.split(f"({first})", text.decode())
-                for w in ([part] if part in special else words.findall(part))]
+    def split(text: bytes) -> list[str]:
+        beyond = re.search(b"[\xf0-\xf4]", text)  # the first byte of characters above U+FFFF
+        words = regex.compile(SPLIT) if beyond else plain_split()
+        text = text.decode()
+        if not special or not re.search(first, text):
+            return words.findall(text)
+        return [w for part in re.split(f"({first})", text) for w in ([part] if part in special else words.findall(part))]
 
     return split
 
@@ -115,15 +127,17 @@ def encode_and_decode(docs: DataFrame, tokenizer_json: str, decoded: bool = True
     pieces = spark.sparkContext.broadcast(dict(piece_rows(tokenizer_json)))  # as large as the vocabulary
 
     def finish(doc_ids, flags, starts, ends, slots, answer):
-        sizes = np.fromiter(map(len, answer), np.int64, len(answer))
+        sizes = np.fromiter(map(len, answer), np.int64, len(answer)) // 4
+        all_ids, begin = np.frombuffer(b"".join(answer), np.int32), np.cumsum(sizes) - sizes
         if decoded:
-            words = np.array([b"".join(map(pieces.value.__getitem__, x)) for x in answer] + [b""], object)[:-1]
+            found = list(map(pieces.value.__getitem__, all_ids.tolist()))
+            words = np.array([b"".join(found[a:a + n]) for a, n in zip(begin.tolist(), sizes.tolist())] + [b""], object)[:-1]
         columns = {"doc_id": [], "ids": []} | ({"decoded": []} if decoded else {})
         first = np.flatnonzero(np.diff(starts // PART_WORDS, prepend=-1))
         for lo, hi in pairwise([*first.tolist(), len(starts)]):  # in parts, since ids take more memory than slots
             own = slots[starts[lo]:ends[hi - 1]]
             until = np.concatenate([[0], np.cumsum(sizes[own])])
-            ids = np.fromiter(chain.from_iterable(answer[own]), np.int32, until[-1])
+            ids = all_ids[np.repeat(begin[own] - until[:-1], sizes[own]) + np.arange(until[-1])]
             offsets = pa.array(until[np.append(starts[lo:hi], ends[hi - 1]) - starts[lo]], pa.int32())
             columns["doc_id"].append(pa.array(doc_ids[lo:hi], pa.int64()))
             columns["ids"].append(pa.ListArray.from_arrays(offsets, pa.array(ids)))
@@ -133,8 +147,8 @@ def encode_and_decode(docs: DataFrame, tokenizer_json: str, decoded: bool = True
         return {name: pa.chunked_array(parts) for name, parts in columns.items()}
 
     def read(codes: dict[str, bytes]) -> np.ndarray:
-        """The ids of each word of a shard."""
-        sizes, ids = unpack(codes["sizes"]), unpack(codes["ids"]).tolist()
+        """The ids of each word of a shard, as the bytes of 32-bit numbers: lists take several times the memory."""
+        sizes, ids = unpack(codes["sizes"]) * 4, unpack(codes["ids"]).astype(np.int32).tobytes()
         out = np.empty(len(sizes), object)
         for i, (a, b) in enumerate(pairwise([0, *np.cumsum(sizes).tolist()])):
             out[i] = ids[a:b]

@@ -65,7 +65,7 @@ def shard_count(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def code_documents(docs: DataFrame, split: Callable[[bytes], list[bytes]], label: str,
+def code_documents(docs: DataFrame, split: Callable[[bytes], list[bytes] | list[str]], label: str,
                    block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Write ``docs`` (doc_id, text, flag) as coded blocks and return them.
 
@@ -81,7 +81,7 @@ def code_documents(docs: DataFrame, split: Callable[[bytes], list[bytes]], label
         slot.default_factory = slot.__len__
 
         def block() -> pa.RecordBatch:
-            found = list(slot)
+            found = [w.encode() if isinstance(w, str) else w for w in slot]
             all_slots = np.concatenate(coded)
             frequent = np.argsort(-np.bincount(all_slots, minlength=len(found)), kind="stable")
             words = [found[i] for i in frequent]  # frequent words get small numbers, which pack well
