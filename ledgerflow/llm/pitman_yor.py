@@ -9,10 +9,11 @@ All words that training never saw count as one token, "unknown", as they do for
 smoothed counts that the score is compared with; its probability is that of a new table
 serving any of them.
 
-The pairs of words are seated first, in one pass (see ``word_pairs``).  Each sweep then
-seats the customers of every word given the sampled state of the spelling model (in
-Spark, over the whole vocabulary), sends the words of the opened tables to the spelling
-restaurants, and seats those from the longest context to the shortest.  Predictive
+Each sweep seats the pairs of words given the chances that single words have by then (see
+``word_pairs``; the first sweep takes their counts), then the customers of every word
+given the sampled state of the spelling model (both in Spark, over the whole vocabulary).
+It sends the words of the opened tables to the spelling restaurants, and seats those from
+the longest context to the shortest.  Predictive
 probabilities are averaged over the sweeps after the burn-in.
 
 What reaches the driver is the spelling model: counts of (context, symbol) pairs, at
@@ -33,8 +34,6 @@ from ledgerflow.llm.word_blocks import code_documents, decode_block, shard_count
 from ledgerflow.llm.word_pairs import WORD, PairRestaurants, add_tables, unsqueeze
 from ledgerflow.session import materialize
 
-#: What a block learns about each of its words: its chance whatever comes before, and its share for that as a context.
-LEARNED = np.dtype([*WORD.descr, ("chance", "<f8"), ("share", "<f4")])
 END = b""  # the end of a text, a token like the words
 _STOP = 10  # a line feed ends every spelled word; no word holds one
 #: Bits of the context that restaurants see after the last 0, 1, 2 and 3 bytes: 6 bits of the last byte, 5 of those before.
@@ -188,9 +187,8 @@ def score_documents(docs: DataFrame, held_out, seed: int = 7, burn_in: int = 1,
         return out
 
     restaurants = PairRestaurants(pair_discount, pair_strength)
-    pairs, tables = restaurants.seat(blocks, answer_words(vocabulary, counted, numbers), shards, tokens, known, seat, seed)
-    table = materialize(add_tables(counted, tables), "lm-customers")
-    total = int(table.agg(F.sum("total")).first()[0] or 0)
+    seatings = [restaurants.seat(blocks, answer_words(vocabulary, counted, numbers), shards, tokens, known, seat, seed)[1]]
+    table = counted
 
     def seated(words: list[bytes], customers: np.ndarray, shard: int, sweep: int, state) -> tuple[np.ndarray, np.ndarray]:
         """Tables of each word in a sweep, and the chance that a new table serves it; the same at every call."""
@@ -198,8 +196,24 @@ def score_documents(docs: DataFrame, held_out, seed: int = 7, burn_in: int = 1,
         mass = (strength + discount * tables_before) * word_probability(words, spelling)
         return seat(customers, mass, discount, np.random.default_rng([seed, sweep, shard])), mass
 
-    states, kept = [(known, Spelling.empty())], []
+    def chances(row: dict, customers: np.ndarray, learned: tuple) -> np.ndarray:
+        """Of each word whatever comes before it, after a sweep."""
+        sweep, state, scale, mass_of_unknown, total = learned
+        seen = np.flatnonzero(customers)
+        tables, mass = seated([row["words"][i] for i in seen], customers[seen], row["shard"], sweep, state)
+        share = np.full(len(customers), mass_of_unknown)
+        share[seen] = customers[seen] - discount * tables + scale * mass
+        return share / (strength + total)
+
+    states, sampled = [(known, Spelling.empty())], []
     for sweep in range(burn_in + samples):
+        if sweep:
+            last = context.broadcast(sampled[-1])
+            seatings.append(restaurants.seat_again(
+                seatings[-1], table, lambda row, last=last: chances(row, np.frombuffer(row["customers"], np.int64), last.value),
+                shards, seat, [seed, sweep]))
+        table = materialize(add_tables(table, seatings[-1]), "lm-customers")
+        total = int(table.agg(F.sum("total")).first()[0] or 0)
         state = context.broadcast(states[-1])
 
         def open_tables(batches: Iterator[pa.RecordBatch], sweep=sweep, state=state) -> Iterator[pa.RecordBatch]:
@@ -224,35 +238,31 @@ def score_documents(docs: DataFrame, held_out, seed: int = 7, burn_in: int = 1,
         opened = int(sent["tables"].iloc[0]) if len(sent) else 0
         new_table = strength + discount * opened
         scale = new_table / (strength + discount * states[-1][0])  # the mass before the sweep to that after it
-        if sweep >= burn_in or sent.empty:
-            of_known = scale * float(sent["mass"].iloc[0]) if len(sent) else 0.0
-            kept.append((sweep, states[-1], scale, max(new_table - of_known, 1e-9 * new_table)))
+        of_known = scale * float(sent["mass"].iloc[0]) if len(sent) else 0.0
+        sampled.append((sweep, states[-1], scale, max(new_table - of_known, 1e-9 * new_table), total))
         if sent.empty:
             break
         spelling = states[-1][1].resampled(sent["pair"].to_numpy()[1:], sent["tables"].to_numpy()[1:],
                                            spelling_discount, spelling_strength,
                                            np.random.default_rng([seed, sweep]))
         states.append((opened, spelling))
-    kept = context.broadcast(kept)
+    kept = context.broadcast(sampled[burn_in:] or sampled)
+    # What a block learns about each of its words in each kept sweep: its chance whatever comes before, and its share for that as a context.
+    record = np.dtype([*WORD.descr, *((name, "<f4", (len(kept.value),)) for name in ("chance", "share"))])
 
     def learned(row: dict) -> np.ndarray:
-        customers = np.frombuffer(row["customers"], np.int64)
-        chance = np.zeros(len(customers))
-        seen = np.flatnonzero(customers)
-        for sweep, state, scale, mass_of_unknown in kept.value:
-            tables, mass = seated([row["words"][i] for i in seen], customers[seen], row["shard"], sweep, state)
-            share = np.full(len(customers), mass_of_unknown)
-            share[seen] = customers[seen] - discount * tables + scale * mass
-            chance += share / (strength + total)
-        out = np.empty(len(customers), LEARNED)
+        out = np.empty(len(row["words"]), record)
         out[["id", "count"]] = numbers(row)
-        out["chance"] = chance / len(kept.value)
-        out["share"] = restaurants.share_for_parent(np.frombuffer(row["opened"], np.int64), out["count"])
+        seated_in = [*row["earlier"], row]
+        for i, state in enumerate(kept.value):
+            customers, opened = (np.frombuffer(seated_in[state[0]][name], np.int64) for name in ("customers", "opened"))
+            out["chance"][:, i] = chances(row, customers, state)
+            out["share"][:, i] = restaurants.share_for_parent(opened, out["count"])
         return out
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         answers = right.sort_by("shard").to_pylist()  # those of words, then those of pairs
-        parts = [np.frombuffer(x["answer"], LEARNED) for x in answers if x["shard"] < shards]
+        parts = [np.frombuffer(x["answer"], record) for x in answers if x["shard"] < shards]
         own = np.concatenate([np.empty(0, np.float32)] + [unsqueeze(x["answer"], np.float32) for x in answers
                                                           if x["shard"] >= shards])
         out = []
@@ -266,7 +276,8 @@ def score_documents(docs: DataFrame, held_out, seed: int = 7, burn_in: int = 1,
                 "score": np.add.reduceat(np.log10(restaurants.probability(slots, words, own)), starts)}))
         return pa.concat_tables(out)
 
-    answers = answer_words(vocabulary, table, learned).unionByName(pairs)
+    own = restaurants.own(seatings[0], seatings[burn_in:] or seatings, shards)
+    answers = answer_words(vocabulary, table, learned).unionByName(own)
     return (blocks.select("block", "doc_ids", "flags", "ends", "slots", "shard_of").groupBy("block")
             .cogroup(answers.groupBy("block")).applyInArrow(
                 score, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
