@@ -85,6 +85,26 @@ def piece_rows(tokenizer_json: str) -> list[tuple[int, bytes]]:
     return sorted(rows.items())
 
 
+class Pieces:
+    """The id-to-piece table as arrays, which decode ids without an object for each word."""
+
+    def __init__(self, rows: list[tuple[int, bytes]]):
+        self.size = np.zeros(rows[-1][0] + 1, np.int64)
+        self.size[[i for i, _ in rows]] = [len(piece) for _, piece in rows]
+        self.start = np.cumsum(self.size) - self.size
+        self.bytes = np.frombuffer(b"".join(piece for _, piece in rows), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(gather(self.bytes, self.start[part], self.size[part]).tobytes()
+                        for part in (ids[lo:lo + PART_WORDS] for lo in range(0, len(ids), PART_WORDS)))
+
+
+def gather(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that begin at ``start``, one after another."""
+    until = np.cumsum(size)
+    return values[np.repeat(start - until + size, size) + np.arange(until[-1] if len(until) else 0)]
+
+
 def encode_words(words: DataFrame, tokenizer_json: str) -> DataFrame:
     """Encode vocabulary shards (block, shard, words): equal words meet in one task and are encoded once there."""
     tokenizer_text = words.sparkSession.sparkContext.broadcast(tokenizer_json)
@@ -124,35 +144,34 @@ def encode_and_decode(docs: DataFrame, tokenizer_json: str, decoded: bool = True
     spark: SparkSession = docs.sparkSession
     blocks = code_documents(docs.select("doc_id", "text", F.lit(False).alias("flag")),
                             splitter(special_tokens(tokenizer_json)), "bpe-words")
-    pieces = spark.sparkContext.broadcast(dict(piece_rows(tokenizer_json)))  # as large as the vocabulary
-
-    def finish(doc_ids, flags, starts, ends, slots, answer):
-        sizes = np.fromiter(map(len, answer), np.int64, len(answer)) // 4
-        all_ids, begin = np.frombuffer(b"".join(answer), np.int32), np.cumsum(sizes) - sizes
-        if decoded:
-            found = list(map(pieces.value.__getitem__, all_ids.tolist()))
-            words = np.array([b"".join(found[a:a + n]) for a, n in zip(begin.tolist(), sizes.tolist())] + [b""], object)[:-1]
+    pieces = spark.sparkContext.broadcast(Pieces(piece_rows(tokenizer_json)))  # as large as the vocabulary
+
+    def finish(doc_ids, flags, starts, ends, slots, words, all_ids):
         columns = {"doc_id": [], "ids": []} | ({"decoded": []} if decoded else {})
         first = np.flatnonzero(np.diff(starts // PART_WORDS, prepend=-1))
         for lo, hi in pairwise([*first.tolist(), len(starts)]):  # in parts, since ids take more memory than slots
-            own = slots[starts[lo]:ends[hi - 1]]
-            until = np.concatenate([[0], np.cumsum(sizes[own])])
-            ids = all_ids[np.repeat(begin[own] - until[:-1], sizes[own]) + np.arange(until[-1])]
-            offsets = pa.array(until[np.append(starts[lo:hi], ends[hi - 1]) - starts[lo]], pa.int32())
+            own = words[slots[starts[lo]:ends[hi - 1]]]
+            ids = gather(all_ids, own["start"], own["size"])
+            until = np.concatenate([[0], np.cumsum(own["size"])])
+            offsets = until[np.append(starts[lo:hi], ends[hi - 1]) - starts[lo]]
             columns["doc_id"].append(pa.array(doc_ids[lo:hi], pa.int64()))
-            columns["ids"].append(pa.ListArray.from_arrays(offsets, pa.array(ids)))
+            columns["ids"].append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids)))
             if decoded:
-                columns["decoded"].append(pa.array([b"".join(words[slots[a:b]].tolist()).decode("utf-8", "replace")
-                                                    for a, b in zip(starts[lo:hi], ends[lo:hi])], pa.string()))
+                columns["decoded"].append(pa.array([pieces.value.decode(ids[a:b]).decode("utf-8", "replace")
+                                                    for a, b in pairwise(offsets.tolist())], pa.string()))
         return {name: pa.chunked_array(parts) for name, parts in columns.items()}
 
-    def read(codes: dict[str, bytes]) -> np.ndarray:
-        """The ids of each word of a shard, as the bytes of 32-bit numbers: lists take several times the memory."""
-        sizes, ids = unpack(codes["sizes"]) * 4, unpack(codes["ids"]).astype(np.int32).tobytes()
-        out = np.empty(len(sizes), object)
-        for i, (a, b) in enumerate(pairwise([0, *np.cumsum(sizes).tolist()])):
-            out[i] = ids[a:b]
-        return out
+    def read(codes: list[dict[str, bytes]]) -> tuple[list[np.ndarray], np.ndarray]:
+        """Where the ids of each word are, by shard, and the ids of all words: objects for words take several times the memory."""
+        kind = [("start", np.int64), ("size", np.int64)]
+        places, ids, begin = [np.empty(0, kind)], [np.empty(0, np.int32)], 0  # a block may have no words
+        for code in codes:
+            size = unpack(code["sizes"])
+            places.append(np.empty(len(size), kind))
+            places[-1]["size"], places[-1]["start"] = size, begin + np.cumsum(size) - size
+            ids.append(unpack(code["ids"]).astype(np.int32))
+            begin += len(ids[-1])
+        return places, np.concatenate(ids)
 
     return answer_documents(blocks, encode_words(vocabularies(blocks), tokenizer_json), read, finish,
                             "doc_id bigint, ids array<int>" + ", decoded string" * decoded)

@@ -101,8 +101,8 @@ def code_documents(docs: DataFrame, split: Callable[[bytes], list[bytes] | list[
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         for batch in batches:
-            for doc_id, text, flag in zip(batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(),
-                                          batch["flag"].to_pylist()):
+            texts = (text.as_py() for text in batch["text"].cast(pa.binary()))  # one at a time, as texts may be long
+            for doc_id, text, flag in zip(batch["doc_id"].to_pylist(), texts, batch["flag"].to_pylist()):
                 words = split(text or b"")
                 ids.append(doc_id)
                 flags.append(bool(flag))
@@ -139,21 +139,21 @@ def decode_block(row: dict, parts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
     return np.frombuffer(row["flags"], np.uint8).astype(bool), starts, ends, unpack(row["slots"]), answer
 
 
-def answer_documents(blocks: DataFrame, answers: DataFrame, read: Callable[[object], np.ndarray],
+def answer_documents(blocks: DataFrame, answers: DataFrame, read: Callable[[list], tuple[list[np.ndarray], object]],
                      finish: Callable, schema: str) -> DataFrame:
     """Bring the shards' answers back to their blocks and finish each document.
 
-    ``answers`` holds block, shard and answer; ``read(answer)`` is an array with one
-    entry for each word of that shard.  ``finish(doc_ids, flags, starts, ends, slots,
-    answer)`` gets one block, with ``answer[slot]`` the answer for a slot's word, and
-    returns the output columns by name.
+    ``answers`` holds block, shard and answer; ``read(answers)`` of a block returns an
+    array for each shard, with one entry a word, and whatever the entries refer to.
+    ``finish(doc_ids, flags, starts, ends, slots, answer, shared)`` gets one block, with
+    ``answer[slot]`` the entry of a slot's word, and returns the output columns by name.
     """
     def join(left: pa.Table, right: pa.Table) -> pa.Table:
-        parts = [read(x) for x in right.sort_by("shard")["answer"].to_pylist()]
+        parts, shared = read(right.sort_by("shard")["answer"].to_pylist())
         out = []
         for row in left.to_pylist():
             flags, starts, ends, slots, answer = decode_block(row, parts)
-            out.append(finish(row["doc_ids"], flags, starts, ends, slots, answer))
+            out.append(finish(row["doc_ids"], flags, starts, ends, slots, answer, shared))
         return pa.concat_tables([pa.table(x) for x in out])
 
     texts = blocks.select("block", "doc_ids", "flags", "ends", "slots", "shard_of")
