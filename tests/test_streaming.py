@@ -194,6 +194,25 @@ def test_scores_are_the_same_whichever_side_lands_first(spark, scratch, amount_m
     assert all(r[1] == max(hour[r[0] % 24], hour[10]) and r[2] == (r[0] % 24 < 10) for r in results[0])
 
 
+def test_only_transactions_without_their_customer_wait(spark, scratch, amount_model):
+    """Made-up rows.  The last micro-batch is run again, as after a stop before its commit: no score is doubled."""
+    day = dt.datetime(2026, 1, 1)
+    tx = spark.createDataFrame([(i, i % 4, 1, Decimal(i), day, "OK", None) for i in range(40)], TX)
+    people = spark.createDataFrame([(1000 + u, "made up", 40, Decimal(9000), "LOW", day) for u in range(4)], CUSTOMERS)
+    args = (spark, f"{scratch}/t", f"{scratch}/c", tx.schema, people.schema, amount_model, 1000, f"{scratch}/out", f"{scratch}/ck")
+    land(tx, f"{scratch}/t", "all")
+    land(people.where("customer_id < 1003"), f"{scratch}/c", "most")
+    streams.stream_late_scores(*args)
+    assert sorted(r.tx_id for r in spark.read.parquet(f"{scratch}/ck/waiting").collect()) == list(range(3, 40, 4))
+    assert spark.read.parquet(f"{scratch}/out").count() == 30
+    land(people, f"{scratch}/c", "all, most of them again")
+    streams.stream_late_scores(*args)
+    for name in ("1", ".1.crc"):
+        os.rename(f"{scratch}/ck/commits/{name}", f"{scratch}/{name}-forgotten")
+    streams.stream_late_scores(*args)
+    assert sorted(r.tx_id for r in spark.read.parquet(f"{scratch}/out").collect()) == list(range(40))
+
+
 def test_scoring_stream_equals_batch_scores(spark, scratch, amount_model, small_dir):
     tx, people = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("bank_transactions", "bank_customers"))
     for part in ("tx_id % 2 = 0", "tx_id % 2 = 1"):
