@@ -77,6 +77,16 @@ def test_equal_rows_are_fitted_as_one_row_of_their_weight(spark, monkeypatch):
     assert scored.count() == 4000 and scored.where("prediction <> int(amount > 10000)").isEmpty()
 
 
+def test_the_same_rows_give_the_same_forest_in_any_order(spark):
+    """Made-up rows with labels that amounts explain only in part, so that other draws would give other trees."""
+    rows = spark.range(6000).selectExpr("double(id % 50) as amount", "20 + int(id % 7) as age", "5000D as credit_limit",
+                                        "int(id % 24) as tx_hour", "int(hash(id) % 100 + id % 50 > 40) as is_fraud")
+    binning, counted = model.count_bins(rows, 64)
+    trees = [model.grow_forest(binning, df, numTrees=3, maxDepth=4).stages[-1].toDebugString.split("\n", 1)[1]
+             for df in (counted.orderBy("amount_bin", "n"), counted.orderBy(F.desc("tx_hour_bin"), "age_bin"))]
+    assert trees[0] == trees[1]
+
+
 def test_held_out_bounds(trained):
     fitted, info, feats = trained
     assert info["offset"] == 1000
