@@ -87,6 +87,16 @@ def test_the_same_rows_give_the_same_forest_in_any_order(spark):
     assert trees[0] == trees[1]
 
 
+def test_measures_over_counted_rows_equal_those_over_all_rows(trained):
+    fitted, _, feats = trained
+    rows = feats.where("is_test")
+    counted = model.examples(fitted.stages[0], rows)
+    scored = model.score(fitted, rows).where("prediction is not null")
+    report = {r["class"]: r for r in model.classification_report(scored, model.LABEL, "prediction").collect()}
+    assert model.measures(fitted, counted) == {"accuracy": report["accuracy"].f1, "precision": report["1"].precision,
+                                               "recall": report["1"].recall, "f1": report["1"].f1}
+
+
 def test_held_out_bounds(trained):
     fitted, info, feats = trained
     assert info["offset"] == 1000
