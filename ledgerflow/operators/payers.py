payer_history: store each transaction's totals once

Symptom: payer_history read 31.2 million rows for 3.5 million transactions.
Evidence: it stored three rows for each transaction and read all of them twice, once only to learn what each range holds.
Fix: a transaction's three events leave the ordered pass as one row where they share a batch, and one closing row sums up each range.
Effect: at 1 GB of input CPU 1238 -> 1018 s, shuffle 3.19 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 4.56 -> 2.87 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 604 -> 369 MB; at 6 GB of input CPU 4578 -> 4460 s, shuffle 19.45 -> 19.44 GB, spill 0.16 -> 0.00 GB, read 25.78 -> 16.41 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 805 -> 503 MB; with hot keys, at 1 GB of input CPU 1074 -> 954 s, shuffle 3.16 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 2.84 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 604 -> 403 MB.

@@ -23,8 +23,11 @@ from ledgerflow.session import materialize
 # What a row of the ordered events is.  At equal times a span begins before the transactions.
 DAY_BEGINS, HOUR_BEGINS, PAYMENT = 0, 1, 2
 
-_TOTALS = ("part int, tx_id bigint, kind int, user_id bigint, at bigint, amount bigint, n bigint, total bigint, "
-           "seconds bigint")
+# Payments before a transaction and before its hour and day, sums of them in cents, and seconds since the payer's last one.
+_BEFORE = ("n", "hour_n", "day_n", "total", "day_total", "seconds")
+# The row that closes a range has the range's own n and total, its first payment as tx_id, and who paid first and last.
+_NUMBERS = ("tx_id", *_BEFORE, "first_user", "first_at", "last_user", "last_at")
+_TOTALS = "part int, closing boolean, " + ", ".join(f"{name} bigint" for name in _NUMBERS)
 
 
 def _events(landed: DataFrame) -> DataFrame:
@@ -42,42 +45,62 @@ def _events(landed: DataFrame) -> DataFrame:
             .withColumn("part", F.spark_partition_id()))
 
 
+def _stored(part: pa.Scalar, closing: bool, numbers: dict[str, pa.Array | pa.ChunkedArray]) -> list[pa.RecordBatch]:
+    """Rows with every column of the totals; numbers that are not given are null."""
+    size = len(numbers["n"])
+    columns = {name: numbers.get(name, pa.nulls(size, pa.int64())) for name in _NUMBERS}
+    return pa.table({"part": pa.repeat(part, size), "closing": pa.repeat(closing, size), **columns}).to_batches()
+
+
 def _totals_so_far(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add, within a range: payments before each event, their sum in cents, and the time since the payer's last."""
+    """Count what lies before each event of a range, and close the range with one row about all of it.
+
+    The events of a transaction that share a batch leave as one row.
+    """
     n = total = 0
-    last_user = last_at = None
+    part = first_tx = first_user = first_at = last_user = last_at = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        user = batch["user_id"].to_numpy()
-        at = batch["time"].cast(pa.int64()).to_numpy()
-        paid = batch["kind"].to_numpy() == PAYMENT
+        part, kind = batch["part"][0], batch["kind"].to_numpy()
+        paid = kind == PAYMENT
         amounts = np.where(paid, batch["cents"].to_numpy(), 0)
         counts, sums = n + np.cumsum(paid), total + np.cumsum(amounts)
-        # Position of the last payment before each event; -1 where it lies in an earlier batch.
-        newest = np.maximum.accumulate(np.where(paid, np.arange(len(user)), -1))
-        before = np.concatenate(([-1], newest[:-1]))
-        users = np.where(before < 0, last_user or 0, user[before])
-        times = np.where(before < 0, last_at or 0, at[before])
-        unknown = ~paid | (users != user) | ((before < 0) & (last_user is None))
-        yield pa.RecordBatch.from_arrays(
-            [batch["part"], batch["tx_id"], batch["kind"], batch["user_id"], pa.array(at), pa.array(amounts),
-             pa.array(counts - paid), pa.array(sums - amounts), pa.array((at - times) // 1_000_000, mask=unknown)],
-            names=["part", "tx_id", "kind", "user_id", "at", "amount", "n", "total", "seconds"])
+        seconds, follows = np.zeros(len(kind), np.int64), np.zeros(len(kind), bool)
+        if paid.any():
+            user, at = batch["user_id"].to_numpy()[paid], batch["time"].cast(pa.int64()).to_numpy()[paid]
+            if last_user is None:
+                first_tx, first_user, first_at = batch["tx_id"][int(paid.argmax())].as_py(), user[0], at[0]
+            follows[paid] = np.append(last_user == user[0], user[1:] == user[:-1])
+            seconds[paid] = np.diff(at, prepend=at[0] if last_at is None else last_at) // 1_000_000
+            last_user, last_at = user[-1], at[-1]
+
+        def of(event: int, values: np.ndarray) -> pa.Array:
+            return pa.array(values, mask=kind != event)
+
+        before, spent = counts - paid, sums - amounts
+        events = pa.table({
+            "tx_id": batch["tx_id"], "n": of(PAYMENT, before), "hour_n": of(HOUR_BEGINS, before), "day_n": of(DAY_BEGINS, before),
+            "total": of(PAYMENT, spent), "day_total": of(DAY_BEGINS, spent), "seconds": pa.array(seconds, mask=~follows)})
+        merged = events.group_by("tx_id", use_threads=False).aggregate([(name, "max") for name in _BEFORE])
+        yield from _stored(part, False, {"tx_id": merged["tx_id"], **{name: merged[f"{name}_max"] for name in _BEFORE}})
         n, total = int(counts[-1]), int(sums[-1])
-        if newest[-1] >= 0:
-            last_user, last_at = int(user[newest[-1]]), int(at[newest[-1]])
+    if part is not None:
+        whole = {"tx_id": first_tx, "n": n, "total": total, "first_user": first_user, "first_at": first_at,
+                 "last_user": last_user, "last_at": last_at}
+        yield from _stored(part, True, {name: pa.array([value], pa.int64()) for name, value in whole.items()})
 
 
 def _earlier_ranges(ranges: DataFrame) -> DataFrame:
-    """One row per range: payments, their sum and the last of them, over all ranges before it."""
-    paid = F.col("kind") == PAYMENT
-    each = ranges.groupBy("part").agg(F.count_if(paid).alias("n"), F.sum("amount").alias("total"),
-                                      F.max(F.when(paid, F.struct("user_id", "at"))).alias("last"))
+    """One row per range: payments and their sum before it, and seconds from its payer's last earlier payment to its first."""
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    return each.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_before"),
-                       F.coalesce(F.sum("total").over(before), F.lit(0)).alias("total_before"),
-                       F.max("last").over(before).alias("last_before"))
+    last = F.max(F.when(F.col("last_user").isNotNull(), F.struct("last_user", "last_at"))).over(before)
+    since = F.floor((F.col("first_at") - F.col("last.last_at")) / F.lit(1_000_000))
+    return ranges.where("closing").withColumn("last", last).select(
+        "part", F.col("tx_id").alias("first_tx"),
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_before"),
+        F.coalesce(F.sum("total").over(before), F.lit(0)).alias("total_before"),
+        F.when(F.col("last.last_user") == F.col("first_user"), since).alias("first_seconds"))
 
 
 def payer_history(tx: DataFrame) -> DataFrame:
@@ -90,21 +113,17 @@ def payer_history(tx: DataFrame) -> DataFrame:
     landed = landed_transactions(tx)
     ranges = materialize(_events(landed).mapInArrow(_totals_so_far, _TOTALS), "payer-totals")
     # The first payment of a range may follow one of the same payer in an earlier range.
-    first_follows = (F.col("kind") == PAYMENT) & (F.col("n") == 0) & (F.col("last_before.user_id") == F.col("user_id"))
-    since_earlier_range = F.floor((F.col("at") - F.col("last_before.at")) / F.lit(1_000_000))
-    totals = ranges.join(F.broadcast(_earlier_ranges(ranges)), "part").select(
-        "tx_id", "kind", (F.col("n") + F.col("n_before")).alias("n"), (F.col("total") + F.col("total_before")).alias("total"),
-        F.when(first_follows, since_earlier_range).otherwise(F.col("seconds")).alias("seconds"))
+    first_seconds = F.when(F.col("tx_id").eqNullSafe(F.col("first_tx")), F.col("first_seconds"))
+    totals = ranges.where("not closing").join(F.broadcast(_earlier_ranges(ranges)), "part").select(
+        "tx_id", *((F.col(name) + F.col("n_before")).alias(name) for name in ("n", "hour_n", "day_n")),
+        *((F.col(name) + F.col("total_before")).alias(name) for name in ("total", "day_total")),
+        F.greatest("seconds", first_seconds).alias("seconds"))
     first_there = (landed.groupBy("user_id", "location").agg(F.min(F.struct("tx_time", "tx_id")).alias("first"))
                    .select("first.tx_id", F.lit(True).alias("first_there")))
-
-    def of(kind: int, column: str):
-        return F.max(F.when(F.col("kind") == kind, F.col(column)))
-
-    cents = of(PAYMENT, "total") - of(DAY_BEGINS, "total")
+    cents = F.max("total") - F.max("day_total")
     return totals.unionByName(first_there, allowMissingColumns=True).groupBy("tx_id").agg(
-        (of(PAYMENT, "n") - of(HOUR_BEGINS, "n")).alias("count_1h"),
-        (of(PAYMENT, "n") - of(DAY_BEGINS, "n")).alias("count_24h"),
+        (F.max("n") - F.max("hour_n")).alias("count_1h"),
+        (F.max("n") - F.max("day_n")).alias("count_24h"),
         (cents.cast("decimal(20,0)") / 100).cast("decimal(20,2)").alias("amount_24h"),
         F.max("seconds").alias("seconds_since_last"),
         F.coalesce(F.max("first_there"), F.lit(False)).alias("new_city"))

@@ -6,8 +6,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import payers
 from ledgerflow.operators.payers import payer_history
 from ledgerflow.plans import account_history as versions
+from ledgerflow.session import materialize
 from ledgerflow.sources.lake import Lake
 from tests.conftest import bag, duck
 
@@ -99,3 +101,25 @@ def test_a_payer_cut_into_ranges_keeps_the_whole_history(spark):
 
 def test_no_transactions_have_no_history(spark):
     assert payer_history(spark.createDataFrame([], TX)).collect() == []
+
+
+def test_transactions_of_quiet_payers_are_stored_once(spark, monkeypatch):
+    stored = []
+
+    def kept(df, label):
+        stored.append(materialize(df, label))
+        return stored[-1]
+
+    monkeypatch.setattr(payers, "materialize", kept)
+    rows = [(i, i % 500, 3, Decimal(i), at(i * 3600), "X", "a") for i in range(2000)]
+    got = {r[0]: tuple(r[1:]) for r in payer_history(spark.createDataFrame(rows, TX)).collect()}
+    assert got == by_hand(rows)
+    # a range may begin between a transaction and its spans, and one row closes each range
+    assert sum(df.count() for df in stored) < 1.1 * len(rows)
+
+
+def test_repeated_and_missing_ids_give_one_row_each(spark):
+    rows = [(i, 1, 3, Decimal(10), at(100 * i), "X", "a") for i in (1, 1, 2, 2)]
+    rows += [(None, 2, 3, Decimal(5), at(0), "X", None), (None, 2, 3, Decimal(5), at(50), "X", None)]
+    got = {r[0]: tuple(r[1:]) for r in payer_history(spark.createDataFrame(rows, TX)).collect()}
+    assert got == {1: (1, 1, Decimal(10), 0, True), 2: (3, 3, Decimal(30), 100, False), None: (1, 1, Decimal(5), 50, True)}
